@@ -81,7 +81,7 @@ def report_date(c: str | Column, layout: str) -> Column:
 def date_day_first_or_iso(c: str | Column) -> Column:
     """Day-first 'd/M/yyyy', else ISO 'yyyy-M-d'; neither fails the job."""
     c = col_of(c)
-    return F.coalesce(F.try_to_date(c, F.lit("d/M/yyyy")), F.to_date(c, "yyyy-M-d"))
+    return F.coalesce(F.try_to_date(c, "d/M/yyyy"), F.to_date(c, "yyyy-M-d"))
 
 
 def optional_date(c: str | Column) -> Column:
@@ -166,4 +166,4 @@ def day_of_transaction(txn: str | Column) -> Column:
 
     NULL when the number does not have that form."""
     part = F.split_part(col_of(txn), F.lit("-"), F.lit(2))
-    return F.when(part.rlike("^[0-9]{8}$"), F.try_to_date(part, F.lit("ddMMyyyy")))
+    return F.when(part.rlike("^[0-9]{8}$"), F.try_to_date(part, "ddMMyyyy"))
