@@ -24,7 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.columns import calendar_parts, pos_date
+from tillflow.functions.columns import batch_date, calendar_parts, pos_date
 from tillflow.operators.joins import broadcast_if_small, join_inner, join_left
 from tillflow.operators.rows import backfill_siblings, distinct_records
 from tillflow.operators.rules import (
@@ -86,17 +86,35 @@ class PosExtracts:
     spark: SparkSession
     base_dir: str
     window: tuple[_dt.date, _dt.date] | None = None
+    batches: list[_dt.date] | None = None
     _cache: dict = field(default_factory=dict)
 
     def raw(self, table: str) -> DataFrame:
+        """A raw extract; with ``batches`` set, growing extracts keep only those
+        batch dates and carry a ``batch_date`` column."""
         if table not in self._cache:
             growing = table not in ("branches", "payment_types", "item_master")
-            self._cache[table] = read_extract(
-                self.spark, self.base_dir, table, window=self.window if growing else None
-            )
+            window = self.window
+            if growing and self.batches:
+                window = (min(self.batches), max(self.batches))
+            df = read_extract(self.spark, self.base_dir, table, window=window if growing else None)
+            if growing and self.batches:
+                df = df.withColumn("batch_date", batch_date("source_file")).filter(
+                    F.col("batch_date").isin(self.batches)
+                )
+            self._cache[table] = df
         return self._cache[table]
 
 
+def _bk(df: DataFrame, keys: list) -> list:
+    """Join keys, plus the batch date when the inputs carry one."""
+    return list(keys) + (["batch_date"] if "batch_date" in df.columns else [])
+
+
+def _carry(df: DataFrame) -> list[str]:
+    return [c for c in pos.CARRIED if c in df.columns]
+
+
 # Component stages
 
 
@@ -109,14 +127,15 @@ def transaction_calendar_of(headers_raw: DataFrame, branches: DataFrame) -> Data
         d.alias("st_transaction_date"),
         *calendar_parts(d, "st_"),
         F.col("st_branch_id").alias("__branch_key"),
+        *pos.carried(headers_raw),
     )
     br = broadcast_if_small(branches.select("branch_id"), MASTER_BROADCAST_ROWS)
     return join_left(hdr, br, [("__branch_key", "branch_id")]).drop("__branch_key")
 
 
-def transaction_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+def transaction_calendar(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Transaction, date, calendar parts and branch id of every sales header."""
-    ex = PosExtracts(spark, base_dir)
+    ex = PosExtracts(spark, base_dir, window)
     return transaction_calendar_of(ex.raw("sales_transactions"), pos.type_branches(ex.raw("branches")))
 
 
@@ -125,15 +144,15 @@ def order_type_timeline_of(micros: DataFrame, times: DataFrame, *, dedup_before:
     or type are dropped, unmatched rows keep NULL time columns."""
     if dedup_before:
         micros = micros.distinct()
-    j = join_left(micros, times, ["transaction_number"], hit="__hit")
+    j = join_left(micros, times, _bk(micros, ["transaction_number"]), hit="__hit")
     j = j.filter(keep_unmatched_or("__hit", (F.col("type_trans") != "") & (F.col("timetrans") != "")))
-    j = j.select(*ORDER_TYPE_COLUMNS)
+    j = j.select(*ORDER_TYPE_COLUMNS, *_carry(j))
     return j.distinct() if dedup_after else j
 
 
-def order_type_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_type_timeline(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Each transaction's order type with its order-type time, deduplicated."""
-    ex = PosExtracts(spark, base_dir)
+    ex = PosExtracts(spark, base_dir, window)
     return order_type_timeline_of(
         pos.type_type_micros(ex.raw("transaction_type_micros")),
         pos.type_type_time(ex.raw("transaction_type_time")),
@@ -146,20 +165,21 @@ def ticket_order_lines_of(tickets: DataFrame, lines: DataFrame, *, dedup: bool =
 
     The price rule runs after the join: moving it before would turn tickets
     whose lines all fail into placeholder tickets."""
-    j = join_left(tickets, lines, ORDER_KEY, hit="__hit")
+    j = join_left(tickets, lines, _bk(tickets, ORDER_KEY), hit="__hit")
     j = j.filter(keep_unmatched_or("__hit", billable_line()))
     miss = ~F.col("__hit")
     j = j.select(
         *[F.col(c) for c in TICKET_LINE_COLUMNS[:6]],
         F.when(miss, F.lit(PLACEHOLDER_PLU)).otherwise(F.col("plu")).alias("plu"),
         *[F.col(c) for c in TICKET_LINE_COLUMNS[7:]],
+        *_carry(j),
     )
     return j.distinct() if dedup else j
 
 
-def ticket_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def ticket_order_lines(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Which billable items were on each ticket."""
-    ex = PosExtracts(spark, base_dir)
+    ex = PosExtracts(spark, base_dir, window)
     return ticket_order_lines_of(
         pos.type_tickets(ex.raw("daily_table")), pos.type_order_lines(ex.raw("daily_order"))
     )
@@ -204,9 +224,9 @@ def ticket_order_lines_revised_of(
     )
 
 
-def ticket_order_lines_revised(spark: SparkSession, base_dir: str) -> DataFrame:
+def ticket_order_lines_revised(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Revised ticket-to-order-line join with filled placeholders."""
-    ex = PosExtracts(spark, base_dir)
+    ex = PosExtracts(spark, base_dir, window)
     return ticket_order_lines_revised_of(ex.raw("daily_table"), ex.raw("daily_order"))
 
 
@@ -217,17 +237,17 @@ def order_lines_with_ticket_of(lines_with_qty: DataFrame, tickets: DataFrame) ->
     return join_left(lines_with_qty, t, ORDER_KEY).filter(billable_line())
 
 
-def order_lines_with_ticket(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_lines_with_ticket(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Order lines with their ticket, orphans kept, zero-price lines removed."""
-    ex = PosExtracts(spark, base_dir)
+    ex = PosExtracts(spark, base_dir, window)
     return order_lines_with_ticket_of(
         pos.type_order_lines(ex.raw("daily_order"), keep_qty=True), pos.type_tickets(ex.raw("daily_table"))
     )
 
 
-def detail_with_item(spark: SparkSession, base_dir: str) -> DataFrame:
+def detail_with_item(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Every sales detail line with item category, article code and long description."""
-    ex = PosExtracts(spark, base_dir)
+    ex = PosExtracts(spark, base_dir, window)
     items = broadcast_if_small(pos.type_item_master(ex.raw("item_master")), MASTER_BROADCAST_ROWS)
     return join_left(pos.type_sales_details(ex.raw("sales_transaction_details")), items, ["plu"])
 
@@ -239,9 +259,9 @@ def payments_with_type_of(payments: DataFrame, types: DataFrame) -> DataFrame:
     return j.filter(keep_unmatched_or("__hit", F.col("paid_types") != "")).drop("__hit")
 
 
-def payments_with_type(spark: SparkSession, base_dir: str) -> DataFrame:
+def payments_with_type(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Payment description and class attached to each payment."""
-    ex = PosExtracts(spark, base_dir)
+    ex = PosExtracts(spark, base_dir, window)
     return payments_with_type_of(pos.type_payments(ex.raw("paid")), pos.type_payment_types(ex.raw("payment_types")))
 
 
@@ -249,7 +269,7 @@ def payments_with_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _with_part_discounts(df: DataFrame, discounts: DataFrame) -> DataFrame:
-    j = join_left(df, discounts, ["transaction_number", "plu", "branch_id"])
+    j = join_left(df, discounts, _bk(df, ["transaction_number", "plu", "branch_id"]))
     return j.withColumn("part_disc", F.coalesce(F.col("part_disc"), F.lit(False)))
 
 
@@ -265,17 +285,17 @@ def sales_detail_fact_of(ex: PosExtracts) -> DataFrame:
         pos.type_type_time(ex.raw("transaction_type_time")),
         dedup_after=False,
     )
-    j = join_left(details, cal, ["transaction_number"])
-    j = join_left(j, lines, ["transaction_number", "plu"])
-    j = join_left(j, timeline, ["transaction_number"])
+    j = join_left(details, cal, _bk(details, ["transaction_number"]))
+    j = join_left(j, lines, _bk(j, ["transaction_number", "plu"]))
+    j = join_left(j, timeline, _bk(j, ["transaction_number"]))
     j = _with_part_discounts(j, pos.type_part_discounts(ex.raw("part_disc")))
-    j = j.select(*SALES_DETAIL_FACT_COLUMNS).distinct()
+    j = j.select(*SALES_DETAIL_FACT_COLUMNS, *_carry(j)).distinct()
     return j.withColumn("dorder_receiveon", F.lit(None).cast("date"))
 
 
-def sales_detail_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def sales_detail_fact(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Flagship: detail lines with calendar, ticket order lines, order type and part discounts."""
-    return sales_detail_fact_of(PosExtracts(spark, base_dir))
+    return sales_detail_fact_of(PosExtracts(spark, base_dir, window))
 
 
 def sales_detail_fact_window(
@@ -328,26 +348,26 @@ def _revised_core(
     return _with_part_discounts(j, pos.type_part_discounts(ex.raw("part_disc"), copy_date_as_date=True))
 
 
-def sales_detail_fact_revised(spark: SparkSession, base_dir: str) -> DataFrame:
+def sales_detail_fact_revised(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Revised fact: early ticket dedup, blank-PLU filter, filled placeholders,
     blank order type dropped, sibling backfill of order text and upref."""
-    core = _revised_core(PosExtracts(spark, base_dir), drop_blank_plu=True, filled_placeholder=True, backfill=True)
+    core = _revised_core(PosExtracts(spark, base_dir, window), drop_blank_plu=True, filled_placeholder=True, backfill=True)
     return core.select(*REVISED_FACT_COLUMNS).distinct()
 
 
-def sales_detail_fact_early_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+def sales_detail_fact_early_dedup(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Earlier revision: early ticket dedup, but blank-PLU lines, price and qty
     kept and no sibling backfill."""
     core = _revised_core(
-        PosExtracts(spark, base_dir), drop_blank_plu=False, filled_placeholder=False, backfill=False, keep_price=True
+        PosExtracts(spark, base_dir, window), drop_blank_plu=False, filled_placeholder=False, backfill=False, keep_price=True
     )
     return core.select(*REVISED_FACT_COLUMNS, "price", "qty").distinct()
 
 
-def sales_detail_fact_price_checked(spark: SparkSession, base_dir: str) -> DataFrame:
+def sales_detail_fact_price_checked(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Revised fact keeping only lines whose net price agrees with the order price."""
     core = _revised_core(
-        PosExtracts(spark, base_dir), drop_blank_plu=True, filled_placeholder=True, backfill=True, price_checked=True
+        PosExtracts(spark, base_dir, window), drop_blank_plu=True, filled_placeholder=True, backfill=True, price_checked=True
     )
     return core.select(*REVISED_FACT_COLUMNS).distinct()
 
@@ -385,9 +405,9 @@ def _timeline_no_date(ex: PosExtracts, *, dedup: bool) -> DataFrame:
     ).drop("sales_date")
 
 
-def sales_order_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def sales_order_fact(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Detail lines with calendar, order type, ticketed order lines with qty and part discounts."""
-    ex = PosExtracts(spark, base_dir)
+    ex = PosExtracts(spark, base_dir, window)
     # Detail transaction numbers are never NULL, so order lines without a
     # ticket (NULL transaction number) cannot match and are left out of the
     # join instead of piling up in one NULL-key partition.
@@ -406,9 +426,9 @@ MATCHED_ORDER_COLUMNS = [
 ]
 
 
-def matched_order_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def matched_order_fact(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Order lines matched exactly to detail lines on transaction, PLU and quantity."""
-    ex = PosExtracts(spark, base_dir)
+    ex = PosExtracts(spark, base_dir, window)
     right = join_left(_details_sbu(ex), _short_calendar(_calendar(ex)), ["transaction_number"])
     # Detail transaction numbers are never NULL, so orphan lines cannot match.
     left = _lines_with_ticket(ex).filter(F.col("transaction_number").isNotNull())
@@ -424,9 +444,9 @@ DETAIL_TICKET_COLUMNS = DETAIL + [
 ]
 
 
-def detail_ticket_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def detail_ticket_lines(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Every detail line paired with every order line of its ticket."""
-    ex = PosExtracts(spark, base_dir)
+    ex = PosExtracts(spark, base_dir, window)
     j = join_left(_details_sbu(ex), _short_calendar(_calendar(ex)), ["transaction_number"])
     j = join_left(j, _timeline_no_date(ex, dedup=True), ["transaction_number"])
     tickets = pos.type_tickets(ex.raw("daily_table"))
@@ -463,12 +483,12 @@ def _timeline_nodedup(ex: PosExtracts) -> DataFrame:
     )
 
 
-def paid_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def paid_fact(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Each typed payment repeated over its ticket order lines, with its order type.
 
     A payment repeats on every matched line, so its amount must not be summed
     over rows of this table."""
-    ex = PosExtracts(spark, base_dir)
+    ex = PosExtracts(spark, base_dir, window)
     j = join_left(_payments_with_type(ex), _ticket_lines_nodedup(ex), ["transaction_number"])
     j = join_left(j, _timeline_nodedup(ex), ["transaction_number"])
     return j.select(*PAID_FACT_COLUMNS)
@@ -482,10 +502,10 @@ PAID_DETAIL_COLUMNS = [
 ]
 
 
-def paid_detail_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def paid_detail_fact(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Payments joined to detail lines, ticket order lines and order type;
     zero payments of known types are dropped."""
-    ex = PosExtracts(spark, base_dir)
+    ex = PosExtracts(spark, base_dir, window)
     details = pos.type_sales_details(ex.raw("sales_transaction_details"))
     j = join_left(_payments_with_type(ex), details, ["transaction_number"])
     j = j.filter(nonzero_payment_or_unknown_type())
@@ -505,11 +525,11 @@ PAID_ITEM_COLUMNS = [
 ]
 
 
-def paid_item_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def paid_item_fact(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Payments joined to revised sales detail lines (price kept) and item attributes.
 
     30 columns; the item master's PLU is ``item_plu``. Amounts repeat across rows."""
-    ex = PosExtracts(spark, base_dir)
+    ex = PosExtracts(spark, base_dir, window)
     lines = _revised_core(ex, drop_blank_plu=True, filled_placeholder=True, backfill=True, keep_price=True)
     lines = lines.select(
         "transaction_number",

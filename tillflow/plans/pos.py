@@ -25,6 +25,15 @@ from tillflow.functions.columns import (
 from tillflow.sources.extracts import read_extract
 
 
+# Columns carried through every loader when present: the batch date lets one
+# job build per-batch tables for many batches at once.
+CARRIED = ("batch_date",)
+
+
+def carried(raw: DataFrame) -> list:
+    return [F.col(c) for c in CARRIED if c in raw.columns]
+
+
 def _c(name: str):
     return F.col(name)
 
@@ -140,6 +149,7 @@ def type_sales_details(raw: DataFrame) -> DataFrame:
         _long("stdetail_flag_paket_discount"),
         _c("stdetail_upsizeto"),
         _c("micros_transaction_number"),
+        *carried(raw),
     )
 
 
@@ -155,7 +165,7 @@ def type_tickets(raw: DataFrame, *, keep_receive_date: bool = False) -> DataFram
     ]
     if keep_receive_date:
         cols.append(pos_date("receiveon").alias("receiveOn"))
-    return raw.select(*cols)
+    return raw.select(*cols, *carried(raw))
 
 
 def type_order_lines(raw: DataFrame, *, keep_qty: bool = False) -> DataFrame:
@@ -176,7 +186,7 @@ def type_order_lines(raw: DataFrame, *, keep_qty: bool = False) -> DataFrame:
         _c("branch_id"),
         pos_date("dorder_receiveon").alias("dorder_receiveon"),
     ]
-    return raw.select(*cols)
+    return raw.select(*cols, *carried(raw))
 
 
 def type_payments(raw: DataFrame) -> DataFrame:
@@ -201,6 +211,7 @@ def type_part_discounts(raw: DataFrame, *, copy_date_as_date: bool = False) -> D
         strip("branch_id").alias("branch_id"),
         pos_date(strip("transaction_date")).alias("transaction_date"),
         F.lit(True).alias("part_disc"),
+        *carried(raw),
     )
 
 
@@ -213,6 +224,7 @@ def type_type_micros(raw: DataFrame, *, drop_blank_transaction: bool = True, dro
         strip("dtype").alias("dtype"),
         strip("receiveon").alias("__receiveon"),
         F.to_date(strip("sales_date"), "yyyy-M-d").alias("sales_date"),
+        *carried(raw),
     )
     if drop_blank_transaction:
         df = df.filter(F.col("transaction_number") != "")
@@ -229,6 +241,7 @@ def type_type_time(raw: DataFrame) -> DataFrame:
         time_of_day_micros(ts).alias("timetrans"),
         ts.alias("datetime_trans"),
         strip("type_trans").alias("type_trans"),
+        *carried(raw),
     )
 
 

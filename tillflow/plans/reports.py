@@ -101,9 +101,7 @@ def _typed(
 
 def _records(spark: SparkSession, base_dir: str, match: Column) -> DataFrame:
     files = report_csv_files(read_landed_files(spark, base_dir))
-    recs = split_report_lines(files).filter(match)
-    meta = files.select("path", "modified", "generation")
-    return recs.join(meta, "path", "left")
+    return split_report_lines(files, carry=("modified", "generation")).filter(match)
 
 
 # Columns that say where a record came from: its file and line, and the

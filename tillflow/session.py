@@ -38,8 +38,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tillf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs keep their state there."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``); jobs keep their tables and logs there."""
+    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:

@@ -51,20 +51,22 @@ def report_csv_files(landed: DataFrame) -> DataFrame:
     )
 
 
-def split_report_lines(files: DataFrame) -> DataFrame:
+def split_report_lines(files: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Split report CSV text into header-skipped, comma-split, stripped records.
 
     Lines end at CRLF or LF. Line 1 (the header) is skipped, as is the empty
     text after the final line break. There is no quoting: quotes are ordinary
-    characters. ``line_no`` is the 1-based line number in the file."""
+    characters. ``line_no`` is the 1-based line number in the file. ``carry``
+    names file columns to keep on every record."""
     # Split once, then explode: the line count must not be recomputed per line.
     split = files.select(
         "path",
         report_name_of("path").alias("report"),
         F.split(F.col("content"), r"\r?\n", -1).alias("__lines"),
-    ).select("path", "report", "__lines", F.size("__lines").alias("__n"))
+        *carry,
+    ).select("path", "report", "__lines", F.size("__lines").alias("__n"), *carry)
     lines = split.select(
-        "path", "report", "__n", F.posexplode("__lines").alias("__pos", "__line")
+        "path", "report", "__n", F.posexplode("__lines").alias("__pos", "__line"), *carry
     )
     lines = lines.filter(
         (F.col("__pos") > 0) & ~((F.col("__pos") == F.col("__n") - 1) & (F.col("__line") == ""))
@@ -74,6 +76,7 @@ def split_report_lines(files: DataFrame) -> DataFrame:
         "report",
         (F.col("__pos") + 1).cast("long").alias("line_no"),
         F.transform(F.split(F.col("__line"), ",", -1), lambda x: strip(x)).alias("fields"),
+        *carry,
     )
 
 
