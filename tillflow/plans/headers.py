@@ -55,11 +55,16 @@ def latest_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_headers_of(typed_header_batches(read_extract(spark, base_dir, "sales_transactions")))
 
 
+# Version of the stored state layout; state written under another version is
+# never resumed.
+STATE_VERSION = "s2"
+
+
 def state_dir(spark: SparkSession, job: str, base_dir: str) -> str:
     """A folder for a job's stored table and commit log, under the shared
-    checkpoint folder, distinct per input folder."""
+    checkpoint folder, distinct per input folder and state layout version."""
     tag = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/tillflow/{job}/{tag}"
+    return f"{checkpoint_root(spark)}/tillflow/{STATE_VERSION}/{job}/{tag}"
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -73,31 +78,31 @@ class CommitLog:
     """Append-only log of (batch_date, stage, step) rows kept as a Parquet folder.
 
     A stage is recorded only after its data is fully written, so the log says
-    which batches are complete; repeated entries are harmless."""
+    which batches are complete; repeated entries are harmless. The log is read
+    once per job and kept in step with what this job records."""
 
     SCHEMA = "batch_date date, stage string, step string"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._rows: set[tuple] | None = None
 
-    def entries(self) -> DataFrame | None:
-        return read_or_none(self.spark, self.path)
+    def _load(self) -> set[tuple]:
+        if self._rows is None:
+            df = read_or_none(self.spark, self.path)
+            self._rows = set() if df is None else {tuple(r) for r in df.distinct().collect()}
+        return self._rows
 
     def batches(self, stage: str) -> set[_dt.date]:
-        df = self.entries()
-        if df is None:
-            return set()
-        return {r[0] for r in df.filter(F.col("stage") == stage).select("batch_date").distinct().collect()}
+        return {b for b, st, _ in self._load() if st == stage and b is not None}
 
     def steps(self, stage: str) -> set[str]:
-        df = self.entries()
-        if df is None:
-            return set()
-        return {r[0] for r in df.filter(F.col("stage") == stage).select("step").distinct().collect()}
+        return {step for _, st, step in self._load() if st == stage}
 
     def record(self, batches: list[_dt.date], stage: str, step: str) -> None:
-        rows = [(b, stage, step) for b in batches]
+        rows = [(b, stage, step) for b in batches] or [(None, stage, step)]
         self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        self._load().update(rows)
 
 
 def batch_dates(df: DataFrame) -> list[_dt.date]:
@@ -113,6 +118,43 @@ def _chunks(items: list, size: int | None) -> list[list]:
     return [items[i:i + size] for i in range(0, len(items), size)]
 
 
+def merge_header_step(spark: SparkSession, rows: DataFrame, root: str, step_id: str, batches: list[_dt.date]) -> None:
+    """Merge typed header rows (with ``batch_date``) into the keyed table at ``root``.
+
+    The merged partitions are first written to a staging folder and logged as
+    staged; then they replace the table's partitions (dynamic partition
+    overwrite); then the step is logged as done. A step that was staged but
+    not finished is replayed from its staging copy, never recomputed from a
+    half-replaced table, so a stop at any point neither loses nor doubles rows."""
+    data_dir, log = f"{root}/data", CommitLog(spark, f"{root}/_log")
+    if step_id in log.steps("done"):
+        return
+    stage_path = f"{root}/_stage/{step_id}"
+    if step_id not in log.steps("staged"):
+        new = latest_headers_of(rows).withColumn("txn_day", day_of_transaction("transaction_number"))
+        stored = read_or_none(spark, data_dir)
+        if stored is not None:
+            touched = new.select("txn_day").distinct()
+            old = stored.join(touched, stored["txn_day"].eqNullSafe(touched["txn_day"]), "left_semi")
+            new = latest_headers_of(old.drop("txn_day").unionByName(new.drop("txn_day")))
+            new = new.withColumn("txn_day", day_of_transaction("transaction_number"))
+        new.write.mode("overwrite").parquet(stage_path)
+        log.record(batches, "staged", step_id)
+    (
+        spark.read.parquet(stage_path)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("txn_day")
+        .parquet(data_dir)
+    )
+    log.record(batches, "done", step_id)
+
+
+def stored_headers(spark: SparkSession, root: str) -> DataFrame | None:
+    stored = read_or_none(spark, f"{root}/data")
+    return None if stored is None else stored.select(*KEYED_HEADER_COLUMNS)
+
+
 def upsert_latest_headers(
     spark: SparkSession,
     base_dir: str,
@@ -123,45 +165,18 @@ def upsert_latest_headers(
     """Merge header batches, in batch-date order, into the stored keyed table.
 
     The table is partitioned by the sales day written in the transaction
-    number, so a merge rewrites only the days a batch touches (dynamic
-    partition overwrite). Each merge step first writes its merged partitions
-    to a staging folder and logs them, then replaces the table's partitions,
-    then logs its batches as done. A restart skips done batches and replays a
-    staged step from its staging copy, so a stop at any point neither loses
-    nor doubles a batch. ``batches_per_step`` bounds how many pending batches
-    one step merges (all pending by default); the result does not depend on it.
+    number, so a merge rewrites only the days a batch touches. A restart skips
+    done batches and replays a staged step (see ``merge_header_step``).
+    ``batches_per_step`` bounds how many pending batches one step merges (all
+    pending by default); the result does not depend on it.
     """
     root = table_dir or state_dir(spark, "keyed_headers", base_dir)
-    data_dir, log = f"{root}/data", CommitLog(spark, f"{root}/_log")
+    log = CommitLog(spark, f"{root}/_log")
     rows = typed_header_batches(read_extract(spark, base_dir, "sales_transactions"))
-    rows = rows.withColumn("txn_day", day_of_transaction("transaction_number"))
-
     done = log.batches("done")
     pending = [b for b in batch_dates(rows) if b not in done]
-    staged_steps = log.steps("staged")
     for step in _chunks(pending, batches_per_step):
         step_id = f"{step[0]:%Y%m%d}-{step[-1]:%Y%m%d}-{len(step)}"
-        stage_path = f"{root}/_stage/{step_id}"
-        if step_id not in staged_steps:
-            new = latest_headers_of(rows.filter(F.col("batch_date").isin(step)).drop("txn_day"))
-            new = new.withColumn("txn_day", day_of_transaction("transaction_number"))
-            stored = read_or_none(spark, data_dir)
-            if stored is not None:
-                touched = new.select("txn_day").distinct()
-                old = stored.join(touched, stored["txn_day"].eqNullSafe(touched["txn_day"]), "left_semi")
-                new = latest_headers_of(old.drop("txn_day").unionByName(new.drop("txn_day")))
-                new = new.withColumn("txn_day", day_of_transaction("transaction_number"))
-            new.write.mode("overwrite").parquet(stage_path)
-            log.record(step, "staged", step_id)
-        (
-            spark.read.parquet(stage_path)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("txn_day")
-            .parquet(data_dir)
-        )
-        log.record(step, "done", step_id)
-    stored = read_or_none(spark, data_dir)
-    if stored is None:
-        return latest_headers_of(rows.drop("txn_day")).limit(0)
-    return stored.select(*KEYED_HEADER_COLUMNS)
+        merge_header_step(spark, rows.filter(F.col("batch_date").isin(step)), root, step_id, step)
+    stored = stored_headers(spark, root)
+    return stored if stored is not None else latest_headers_of(rows).limit(0)

@@ -99,8 +99,11 @@ def _typed(
     return df.select(*[cols[name] for name in output], *keep)
 
 
-def _records(spark: SparkSession, base_dir: str, match: Column) -> DataFrame:
+def _records(spark: SparkSession, base_dir: str, match: Column, batch=None) -> DataFrame:
     files = report_csv_files(read_landed_files(spark, base_dir))
+    if batch is not None:
+        # Only files of one batch date, chosen before their text is split.
+        files = files.filter(F.substring(file_name_of("path"), 13, 8) == f"{batch:%Y%m%d}")
     return split_report_lines(files, carry=("modified", "generation")).filter(match)
 
 
@@ -111,88 +114,88 @@ SOURCE = ("path", "line_no", "modified", "generation")
 CAL = ["date_year", "date_month", "date_day", "date_dayname", "date_weeks"]
 
 
-def report_tenders_daily(spark: SparkSession, base_dir: str, *, keep_source: bool = False) -> DataFrame:
+def report_tenders_daily(spark: SparkSession, base_dir: str, *, keep_source: bool = False, batch=None) -> DataFrame:
     """Tender totals per day; signs kept, no rounding."""
     layout = [("tender_type", text), ("total", double_), ("percent_of_total", double_),
               ("count", long_), ("average", double_), ("date", text)]
-    recs = _records(spark, base_dir, F.col("report") == "TendersDailyDetail")
+    recs = _records(spark, base_dir, F.col("report") == "TendersDailyDetail", batch)
     out = ["tender_type", "total", "percent_of_total", "count", "average", "date", *CAL]
     return _typed(recs, "TendersDailyDetail", layout, out, "date", lambda c: report_date(c, "mdy/"), keep=SOURCE if keep_source else ())
 
 
-def report_discounts_daily(spark: SparkSession, base_dir: str, *, keep_source: bool = False) -> DataFrame:
+def report_discounts_daily(spark: SparkSession, base_dir: str, *, keep_source: bool = False, batch=None) -> DataFrame:
     """Discounts per day with absolute, rounded measures."""
     layout = [("discount_type", text), ("percent", null_if_blank(signed_round)), ("total", abs_long),
               ("percent_of_total", abs_round), ("count", long_), ("average", abs_cents), ("date", text)]
-    recs = _records(spark, base_dir, F.col("report") == "DiscDailyDetail")
+    recs = _records(spark, base_dir, F.col("report") == "DiscDailyDetail", batch)
     out = ["discount_type", "percent", "total", "percent_of_total", "count", "average", "date", *CAL]
     return _typed(recs, "DiscDailyDetail", layout, out, "date", lambda c: report_date(c, "mdy/"), keep=SOURCE if keep_source else ())
 
 
-def report_store_kpis(spark: SparkSession, base_dir: str, *, keep_source: bool = False) -> DataFrame:
+def report_store_kpis(spark: SparkSession, base_dir: str, *, keep_source: bool = False, batch=None) -> DataFrame:
     """Store-and-date KPI comparison."""
     layout = [("store_code", text), ("location", blank_to_null), ("date", text), ("net_sales", abs_round),
               ("prep_cost", long_), ("labor_cost", int_as_double), ("margin", long_), ("fc_percent", long_),
               ("lc_percent", long_), ("checks", long_), ("per_check", abs_cents), ("voids", abs_long)]
-    recs = _records(spark, base_dir, F.col("report") == "CompareKPIsByDate")
+    recs = _records(spark, base_dir, F.col("report") == "CompareKPIsByDate", batch)
     out = ["store_code", "location", "net_sales", "prep_cost", "labor_cost", "margin", "fc_percent",
            "lc_percent", "checks", "per_check", "voids", "date", *CAL]
     return _typed(recs, "CompareKPIsByDate", layout, out, "date", lambda c: report_date(c, "mdy-"), keep=SOURCE if keep_source else ())
 
 
-def report_order_type_sales(spark: SparkSession, base_dir: str, *, keep_source: bool = False) -> DataFrame:
+def report_order_type_sales(spark: SparkSession, base_dir: str, *, keep_source: bool = False, batch=None) -> DataFrame:
     """Net sales by location and order type."""
     layout = [("date", text), ("location_name", text), ("location_reference", text),
               ("order_type_name", text), ("sales_net_VAT_after_disc", abs_long), ("store_code", text)]
-    recs = _records(spark, base_dir, F.col("report") == "IQRYOTComparisonV1")
+    recs = _records(spark, base_dir, F.col("report") == "IQRYOTComparisonV1", batch)
     out = ["location_name", "location_reference", "order_type_name", "sales_net_VAT_after_disc",
            "store_code", "date", *CAL]
     return _typed(recs, "IQRYOTComparisonV1", layout, out, "date", lambda c: report_date(c, "ymd-"), keep=SOURCE if keep_source else ())
 
 
-def report_takeaway_fee(spark: SparkSession, base_dir: str, *, keep_source: bool = False) -> DataFrame:
+def report_takeaway_fee(spark: SparkSession, base_dir: str, *, keep_source: bool = False, batch=None) -> DataFrame:
     """Take-away fee sales with absolute integer measures."""
     layout = [("date", text), ("discount_total", abs_long), ("family_group_name", text),
               ("gross_sales_after_disc", abs_long), ("location_name", text), ("location_reference", long_),
               ("menu_item_name", text), ("order_type_name", text), ("sales_count", abs_long),
               ("sales_total", abs_long), ("store_code", text)]
-    recs = _records(spark, base_dir, F.col("report") == "IQRYSalesTakeAwayFee")
+    recs = _records(spark, base_dir, F.col("report") == "IQRYSalesTakeAwayFee", batch)
     out = ["discount_total", "family_group_name", "gross_sales_after_disc", "location_name",
            "location_reference", "menu_item_name", "order_type_name", "sales_count", "sales_total",
            "store_code", "date", *CAL]
     return _typed(recs, "IQRYSalesTakeAwayFee", layout, out, "date", lambda c: report_date(c, "ymd-"), keep=SOURCE if keep_source else ())
 
 
-def report_sales_mix(spark: SparkSession, base_dir: str, *, keep_source: bool = False) -> DataFrame:
+def report_sales_mix(spark: SparkSession, base_dir: str, *, keep_source: bool = False, batch=None) -> DataFrame:
     """Sales mix item summary with guarded, rounded measures."""
     layout = [("item", text), ("family_group", text), ("major_group", text), ("gross_sales", digits_only_long),
               ("item_discounts", abs_long), ("sales_less_item_disc", long_), ("percent_sales", signed_cents),
               ("qty_sold", signed_round), ("percent_qty_sold", signed_cents), ("average_price", signed_cents),
               ("date", text)]
-    recs = _records(spark, base_dir, F.col("report") == "SalesMixItemsSummary")
+    recs = _records(spark, base_dir, F.col("report") == "SalesMixItemsSummary", batch)
     out = [n for n, _ in layout] + CAL
     return _typed(recs, "SalesMixItemsSummary", layout, out, "date", lambda c: report_date(c, "mdy/"), keep=SOURCE if keep_source else ())
 
 
-def report_store_budget(spark: SparkSession, base_dir: str, *, keep_source: bool = False) -> DataFrame:
+def report_store_budget(spark: SparkSession, base_dir: str, *, keep_source: bool = False, batch=None) -> DataFrame:
     """Yearly store budget with opening-date calendar columns."""
     layout = [("store_code", text), ("store", text), ("date_opened", text), ("sqm", null_if_blank(double_)),
               ("type_store", text), ("location", text), ("store_status", text), ("year", long_),
               ("month", long_), ("sales", lambda c: F.abs(c.cast("double"))), ("days", null_if_blank(long_)),
               ("adt", null_if_blank(abs_round)), ("at", abs_round), ("transaction", abs_round)]
-    recs = _records(spark, base_dir, F.col("report").startswith("sci_budget_"))
+    recs = _records(spark, base_dir, F.col("report").startswith("sci_budget_"), batch)
     out = ["store_code", "store", "date_opened", *CAL, "sqm", "type_store", "location", "store_status",
            "year", "month", "sales", "days", "adt", "at", "transaction"]
     return _typed(recs, "sci_budget", layout, out, "date_opened", date_day_first_or_iso, keep=SOURCE if keep_source else ())
 
 
-def report_store_forecast(spark: SparkSession, base_dir: str, *, keep_source: bool = False) -> DataFrame:
+def report_store_forecast(spark: SparkSession, base_dir: str, *, keep_source: bool = False, batch=None) -> DataFrame:
     """Monthly store forecast with rounded, signed measures; month stays text."""
     layout = [("site", text), ("store", text), ("city", text), ("type_of_store", text), ("om", text),
               ("dm", text), ("total_days", long_), ("sales", null_if_blank(signed_round)),
               ("trx", signed_round), ("adt", signed_round), ("at", signed_round), ("month", text),
               ("year", long_)]
-    recs = _records(spark, base_dir, F.col("report").startswith("sci_forecast_"))
+    recs = _records(spark, base_dir, F.col("report").startswith("sci_forecast_"), batch)
     return _typed(recs, "sci_forecast", layout, [n for n, _ in layout], None, None, keep=SOURCE if keep_source else ())
 
 

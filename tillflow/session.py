@@ -7,6 +7,8 @@ the job instead of producing NULL; timestamps are zone-free.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 JOB_CONFIG = {
@@ -39,10 +41,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tillf
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``); jobs keep their tables and logs there."""
-    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
+    ``SparkContext.setCheckpointDir``); jobs keep their tables and logs there.
+
+    Only a local session without one gets a fresh folder of its own; on a
+    cluster the setting is required, since a machine-local folder would not
+    survive the loss of an executor."""
+    sc = spark.sparkContext
+    d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; the job needs a shared folder for its state")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; the job needs a shared folder for its state")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
