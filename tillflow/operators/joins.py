@@ -84,10 +84,19 @@ def overwrite_join(
     r_hit = F.col("__r_hit").isNotNull()
     l_hit = F.col("__l_hit").isNotNull()
     right_cols = set(right.columns)
+    # A key named alike on both sides holds equal values on a match, so it
+    # passes through as the kept side's column; keeping the column itself (not
+    # an expression of it) keeps the join's output partitioning visible to
+    # the next join or aggregation on that key.
+    same_keys = {lk for lk, rk in pairs if lk == rk}
     out: list[Column] = []
     for c in left.columns:
         lc, rc = F.col(LEFT_PREFIX + c), None
-        if c in right_cols:
+        if c in same_keys:
+            rk_col = F.col(RIGHT_PREFIX + c)
+            kept = {"left": lc, "inner": lc, "right": rk_col}.get(_MODES[how], F.coalesce(lc, rk_col))
+            out.append(kept.alias(c))
+        elif c in right_cols:
             rc = F.col(RIGHT_PREFIX + c)
             if how == "right":
                 out.append(F.when(l_hit, lc).otherwise(rc).alias(c))

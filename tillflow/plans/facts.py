@@ -9,6 +9,15 @@ Plans are declared once and left to Catalyst. Two choices matter at scale:
 * Master tables (branches, payment types, items) have a fixed size and are
   broadcast after a row-count check; every other join is a shuffle join on
   the transaction key, with AQE splitting skewed partitions.
+* Every right-hand table's join keys are never NULL (the extracts' key
+  fields are never NULL and loading keeps them so; the one exception, order
+  lines without a ticket, is filtered where its NULL key cannot match), so
+  plain equality pairs exactly the rows null-safe equality would. Plain keys
+  let one hash partitioning on ``transaction_number`` serve the consecutive
+  joins and the final distinct of a fact, instead of a reshuffle per join
+  (with ``spark.sql.requireAllClusterKeysForCoPartition=false``, see
+  ``tillflow.session``). A transaction is a handful of rows, so that key
+  cannot be skewed.
 * A left join maps duplicate input rows to duplicate output rows, so a
   whole-row ``distinct`` at the end of a fact removes every duplicate an
   intermediate ``distinct`` would have. The facts therefore skip the
@@ -25,7 +34,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import batch_date, calendar_parts, pos_date
-from tillflow.operators.joins import broadcast_if_small, join_inner, join_left
+from tillflow.operators.joins import broadcast_if_small, overwrite_join
+
+
+def join_left(left: DataFrame, right: DataFrame, keys, **kw) -> DataFrame:
+    """Left join with right-side overwrite on keys that are never NULL on the right."""
+    return overwrite_join(left, right, keys, "left", null_safe=False, **kw)
+
+
+def join_inner(left: DataFrame, right: DataFrame, keys, **kw) -> DataFrame:
+    """Inner join with right-side overwrite on keys that are never NULL on the right."""
+    return overwrite_join(left, right, keys, "inner", null_safe=False, **kw)
 from tillflow.operators.rows import backfill_siblings, distinct_records
 from tillflow.operators.rules import (
     PLACEHOLDER_PLU,
@@ -105,6 +124,14 @@ class PosExtracts:
             self._cache[table] = df
         return self._cache[table]
 
+    def by_transaction(self, table: str) -> DataFrame:
+        """A raw extract hash-partitioned on its verbatim transaction number.
+
+        Loading keeps that column as it is, so the partitioning survives typing
+        and serves the transaction joins that follow: the shuffle the first
+        join needs anyway happens before typing, which then runs in parallel."""
+        return self.raw(table).repartition("transaction_number")
+
 
 def _bk(df: DataFrame, keys: list) -> list:
     """Join keys, plus the batch date when the inputs carry one."""
@@ -275,8 +302,8 @@ def _with_part_discounts(df: DataFrame, discounts: DataFrame) -> DataFrame:
 
 def sales_detail_fact_of(ex: PosExtracts) -> DataFrame:
     """The 43-column sales detail fact (before it is written)."""
-    details = pos.type_sales_details(ex.raw("sales_transaction_details"))
-    cal = transaction_calendar_of(ex.raw("sales_transactions"), pos.type_branches(ex.raw("branches")))
+    details = pos.type_sales_details(ex.by_transaction("sales_transaction_details"))
+    cal = transaction_calendar_of(ex.by_transaction("sales_transactions"), pos.type_branches(ex.raw("branches")))
     lines = ticket_order_lines_of(
         pos.type_tickets(ex.raw("daily_table")), pos.type_order_lines(ex.raw("daily_order")), dedup=False
     )

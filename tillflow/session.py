@@ -2,7 +2,8 @@
 
 Adaptive query execution re-plans joins and coalesces shuffle partitions at
 run time and splits skewed join partitions; ANSI mode makes a bad cast fail
-the job instead of producing NULL; timestamps are zone-free.
+the job instead of producing NULL; timestamps are zone-free; joins may reuse
+a partitioning on a subset of their keys.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ JOB_CONFIG = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # A join on (transaction_number, plu) may reuse a hash partitioning on
+    # transaction_number alone, so chained fact joins shuffle the big side once.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
