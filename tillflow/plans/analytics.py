@@ -277,8 +277,13 @@ def weekly_chain_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_customers_daily(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct member customers per branch and day (HyperLogLog++)."""
+def approx_distinct_customers_daily(spark: SparkSession, base_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct member customers per branch and day.
+
+    An HLL sketch per group (Apache DataSketches, mergeable across partial
+    aggregates): small groups keep an exact coupon list, large ones a fixed
+    2^lg_config_k-bucket sketch (about 0.8% standard error at the default),
+    so memory per group stays bounded however many customers a branch has."""
     raw = read_extract(spark, base_dir, "sales_transactions")
     c = strip("st_customer_id")
     rows = raw.select(
@@ -287,7 +292,7 @@ def approx_distinct_customers_daily(spark: SparkSession, base_dir: str, rsd: flo
         c.alias("__c"),
     ).filter(F.col("__c") != "")
     return rows.groupBy("branch_id", "sales_date").agg(
-        F.approx_count_distinct("__c", rsd).cast("double").alias("customers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("__c", lg_config_k)).cast("double").alias("customers_estimate")
     )
 
 
