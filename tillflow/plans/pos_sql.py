@@ -117,11 +117,14 @@ SELECT {strip('transaction_number')} AS transaction_number, {pos_date(strip('dis
 FROM part_disc
 """
 
-LOAD_TYPE_MICROS_SQL = f"""
+TYPE_MICROS_ALL_SQL = f"""
 SELECT {strip('transaction_number')} AS transaction_number, {strip('dtype')} AS dtype,
        CAST(strptime({strip('sales_date')}, '%Y-%m-%d') AS DATE) AS sales_date
 FROM transaction_type_micros
-WHERE {strip('transaction_number')} <> ''
+"""
+
+LOAD_TYPE_MICROS_SQL = f"""
+SELECT * FROM ({TYPE_MICROS_ALL_SQL}) WHERE transaction_number <> ''
 """
 
 _TT = f"CAST(strptime({strip('date')} || ' ' || substr({strip('timetrans')}, 1, 15), '%Y-%m-%d %H:%M:%S.%f') AS TIMESTAMP)"

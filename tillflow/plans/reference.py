@@ -27,6 +27,14 @@ def reference_sql() -> dict[str, str]:
         "detail_with_item": facts_sql.DETAIL_WITH_ITEM_SQL,
         "payments_with_type": facts_sql.PAYMENTS_WITH_TYPE_SQL,
         "sales_detail_fact": facts_sql.SALES_DETAIL_FACT_SQL,
+        "sales_detail_fact_revised": facts_sql.SALES_DETAIL_FACT_REVISED_SQL,
+        "sales_detail_fact_early_dedup": facts_sql.SALES_DETAIL_FACT_EARLY_DEDUP_SQL,
+        "sales_detail_fact_price_checked": facts_sql.SALES_DETAIL_FACT_PRICE_CHECKED_SQL,
+        "sales_order_fact": facts_sql.SALES_ORDER_FACT_SQL,
+        "matched_order_fact": facts_sql.MATCHED_ORDER_FACT_SQL,
+        "detail_ticket_lines": facts_sql.DETAIL_TICKET_LINES_SQL,
+        "paid_fact": facts_sql.PAID_FACT_SQL,
+        "paid_detail_fact": facts_sql.PAID_DETAIL_FACT_SQL,
         "dump_and_reload_ticket_lines": facts_sql.TICKET_ORDER_LINES_SQL,
         "upsert_latest_headers": analytics_sql.UPSERT_LATEST_HEADERS_SQL,
         "branch_daily_sales": analytics_sql.BRANCH_DAILY_SALES_SQL,
