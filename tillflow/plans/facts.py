@@ -347,9 +347,9 @@ def _revised_core(
     price_checked: bool = False,
     keep_price: bool = False,
 ) -> DataFrame:
-    details = pos.type_sales_details(ex.raw("sales_transaction_details"))
+    details = pos.type_sales_details(ex.by_transaction("sales_transaction_details"))
     cal = transaction_calendar_of(
-        ex.raw("sales_transactions"), pos.type_branches(ex.raw("branches"), strip_fields=False)
+        ex.by_transaction("sales_transactions"), pos.type_branches(ex.raw("branches"), strip_fields=False)
     )
     lines = ticket_order_lines_revised_of(
         ex.raw("daily_table"), ex.raw("daily_order"),
@@ -411,7 +411,7 @@ def _short_calendar(cal: DataFrame) -> DataFrame:
 
 
 def _details_sbu(ex: PosExtracts) -> DataFrame:
-    return pos.type_sales_details(ex.raw("sales_transaction_details")).withColumn("sbu", F.lit(1).cast("long"))
+    return pos.type_sales_details(ex.by_transaction("sales_transaction_details")).withColumn("sbu", F.lit(1).cast("long"))
 
 
 def _lines_with_ticket(ex: PosExtracts) -> DataFrame:
@@ -421,7 +421,7 @@ def _lines_with_ticket(ex: PosExtracts) -> DataFrame:
 
 
 def _calendar(ex: PosExtracts) -> DataFrame:
-    return transaction_calendar_of(ex.raw("sales_transactions"), pos.type_branches(ex.raw("branches")))
+    return transaction_calendar_of(ex.by_transaction("sales_transactions"), pos.type_branches(ex.raw("branches")))
 
 
 def _timeline_no_date(ex: PosExtracts, *, dedup: bool) -> DataFrame:
@@ -493,7 +493,9 @@ PAID_FACT_COLUMNS = [
 
 
 def _payments_with_type(ex: PosExtracts) -> DataFrame:
-    return payments_with_type_of(pos.type_payments(ex.raw("paid")), pos.type_payment_types(ex.raw("payment_types")))
+    return payments_with_type_of(
+        pos.type_payments(ex.by_transaction("paid")), pos.type_payment_types(ex.raw("payment_types"))
+    )
 
 
 def _ticket_lines_nodedup(ex: PosExtracts) -> DataFrame:
@@ -533,7 +535,7 @@ def paid_detail_fact(spark: SparkSession, base_dir: str, *, window: tuple[_dt.da
     """Payments joined to detail lines, ticket order lines and order type;
     zero payments of known types are dropped."""
     ex = PosExtracts(spark, base_dir, window)
-    details = pos.type_sales_details(ex.raw("sales_transaction_details"))
+    details = pos.type_sales_details(ex.by_transaction("sales_transaction_details"))
     j = join_left(_payments_with_type(ex), details, ["transaction_number"])
     j = j.filter(nonzero_payment_or_unknown_type())
     j = join_left(j, _ticket_lines_nodedup(ex), ["transaction_number"])
