@@ -1,4 +1,4 @@
-"""Join contract, cleanup rules and row-set operators on small hand-built rows."""
+"""Join semantics, cleanup rules and row-set operators on small hand-built rows."""
 
 from __future__ import annotations
 

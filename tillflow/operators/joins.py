@@ -1,6 +1,6 @@
 """Equi-join with overwrite semantics for same-named columns.
 
-The fact builders chain joins whose contract differs from a plain SQL join:
+The fact builders chain joins whose semantics differ from a plain SQL join:
 
 * keys are ordered lists, single or composite, and may be named differently
   on each side;

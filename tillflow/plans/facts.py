@@ -1,6 +1,6 @@
 """Fact builders: chained left joins of the typed extracts.
 
-Join contract (see ``tillflow.operators.joins``): every pairing is kept, NULL
+Join semantics (see ``tillflow.operators.joins``): every pairing is kept, NULL
 keys match NULL keys, and on a match the right side's value replaces a
 same-named left column, even with NULL.
 

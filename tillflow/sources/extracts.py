@@ -154,11 +154,8 @@ def scan_delimited(
         spark.read.option("header", True)
         .option("sep", "\x01")
         .option("quote", "")
-        .option("escape", "")
-        .option("comment", None)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
         .option("emptyValue", "")
         .schema("line string")
     )
