@@ -94,3 +94,14 @@ def test_diff_rows_with_multiplicity(spark):
 def test_keep_unmatched_or(spark):
     df = spark.createDataFrame([(False, None), (True, ""), (True, "x")], "h boolean, v string")
     assert [r[0] for r in df.select(rules.keep_unmatched_or("h", F.col("v") != "")).collect()] == [True, False, True]
+
+
+def test_unknown_payment_types_kept_with_null_or_blank_descriptions(spark):
+    from tillflow.plans.facts import payments_with_type_of
+    pays = spark.createDataFrame([("t1", 1, 5.0), ("t2", 2, 6.0), ("t3", 999, 7.0)],
+                                 "transaction_number string, payment_types long, paid_paid_amount double")
+    types = spark.createDataFrame([(1, "Cash", "CS", "C"), (2, "Odd", "", "X")],
+                                  "payment_types long, paid_payment_description string, paid_types string, card_code string")
+    assert sorted(payments_with_type_of(pays, types).collect()) == [
+        ("t1", 1, 5.0, "Cash", "CS", "C"), ("t3", 999, 7.0, None, None, None)]
+    assert sorted(payments_with_type_of(pays, types, unknown_as_blank=True).collect())[1] == ("t3", 999, 7.0, "", "", "")

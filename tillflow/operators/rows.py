@@ -1,18 +1,17 @@
 """Row-set operators: distinct, duplicate audit, multiset diff, sibling backfill.
 
-Each is one or two shuffles with map-side partial aggregation, so a hot key
-is pre-combined before it crosses the network.
+Distinct, audit and diff are aggregations with map-side partial aggregation,
+so a hot key is pre-combined before it crosses the network; the sibling
+backfill is a window that reuses its input's partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.joins import overwrite_join
-
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Remove whole-row duplicates (NULL equals NULL)."""
@@ -61,16 +60,17 @@ def diff_rows(left: DataFrame, right: DataFrame, columns: Sequence[str] | None =
 def backfill_siblings(df: DataFrame, keys: Sequence[str], fill: Sequence[str]) -> DataFrame:
     """Fill blank or NULL ``fill`` columns from the smallest non-blank sibling value.
 
-    Siblings are rows sharing ``keys``. The smallest non-blank value per group
-    is a partial aggregate, joined back on the keys, so a large group is never
-    gathered in one place. Non-blank values are kept as they are."""
-    nb = {c: F.nullif(F.col(c), F.lit("")) for c in fill}
-    mins = df.groupBy(*keys).agg(*[F.min(nb[c]).alias(f"__min_{c}") for c in fill])
-    joined = overwrite_join(df, mins, list(keys), "left")
+    Siblings are rows sharing ``keys``; non-blank values are kept as they are.
+    The minimum is a window over ``keys``: when the input is already hash
+    partitioned on a prefix of them (the fact chains are, on
+    transaction_number) the window needs no shuffle and reads its input once.
+    Use it for keys whose groups are small, such as one sales line's matches."""
+    w = Window.partitionBy(*keys)
     out = []
     for c in df.columns:
         if c in fill:
-            out.append(F.coalesce(F.nullif(F.col(c), F.lit("")), F.col(f"__min_{c}"), F.col(c)).alias(c))
+            sibling = F.min(F.nullif(F.col(c), F.lit(""))).over(w)
+            out.append(F.coalesce(F.nullif(F.col(c), F.lit("")), sibling, F.col(c)).alias(c))
         else:
             out.append(F.col(c))
-    return joined.select(*out)
+    return df.select(*out)

@@ -279,11 +279,18 @@ def detail_with_item(spark: SparkSession, base_dir: str, *, window: tuple[_dt.da
     return join_left(pos.type_sales_details(ex.raw("sales_transaction_details")), items, ["plu"])
 
 
-def payments_with_type_of(payments: DataFrame, types: DataFrame) -> DataFrame:
-    """Payments with their type; a known type with a blank class drops the payment."""
+def payments_with_type_of(payments: DataFrame, types: DataFrame, *, unknown_as_blank: bool = False) -> DataFrame:
+    """Payments with their type; a known type with a blank class drops the payment.
+
+    A type missing from the master keeps its payment with NULL description,
+    class and card code, or with blanks when ``unknown_as_blank``."""
     t = broadcast_if_small(types, MASTER_BROADCAST_ROWS)
     j = join_left(payments, t, ["payment_types"], hit="__hit")
-    return j.filter(keep_unmatched_or("__hit", F.col("paid_types") != "")).drop("__hit")
+    j = j.filter(keep_unmatched_or("__hit", F.col("paid_types") != ""))
+    if unknown_as_blank:
+        for c in ("paid_payment_description", "paid_types", "card_code"):
+            j = j.withColumn(c, F.when(F.col("__hit"), F.col(c)).otherwise(F.lit("")))
+    return j.drop("__hit")
 
 
 def payments_with_type(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
