@@ -57,7 +57,7 @@ def latest_headers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Version of the stored state layout; state written under another version is
 # never resumed.
-STATE_VERSION = "s2"
+STATE_VERSION = "s3"
 
 
 def state_dir(spark: SparkSession, job: str, base_dir: str) -> str:

@@ -95,6 +95,16 @@ LATE_HORIZON_DAYS = 7
 HOURLY_COLUMNS = ["branch_id", "window_start", "transactions", "net_sales"]
 
 
+def hour_start(ts):
+    """The start of a zone-free timestamp's hour, without passing through a time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def zone_free(value):
+    """A Python datetime as a zone-free timestamp literal."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _counted_rows(batch: DataFrame) -> DataFrame:
     """One candidate row per transaction of the batch: earliest file, then
     greatest net price."""
@@ -148,7 +158,7 @@ def stream_branch_hourly_sales(
             prev_high = prev.first()["high"] if prev is not None else None
             cand = _counted_rows(batch)
             if prev_high is not None:
-                cand = cand.filter(F.col("event_time") >= F.lit(prev_high) - horizon)
+                cand = cand.filter(F.col("event_time") >= zone_free(prev_high) - horizon)
             stored = read_or_none(s, txn_dir)
             keys = cand.select("transaction_number")
             if stored is not None:
@@ -158,7 +168,7 @@ def stream_branch_hourly_sales(
             else:
                 merged = cand
                 days = merged.select(F.to_date("event_time").alias("hour_day"))
-            merged = merged.withColumn("window_start", F.date_trunc("hour", "event_time")).withColumn(
+            merged = merged.withColumn("window_start", hour_start(F.col("event_time"))).withColumn(
                 "hour_day", F.to_date("event_time")
             )
             days = days.distinct()
@@ -189,7 +199,7 @@ def stream_branch_hourly_sales(
         high = high_df.first()["high"]
         if high is not None:
             closed = s.read.parquet(win_dir).filter(
-                F.col("window_start") + F.expr("INTERVAL 1 HOUR") + horizon <= F.lit(high)
+                F.col("window_start") + F.expr("INTERVAL 1 HOUR") + horizon <= zone_free(high)
             ).select(*HOURLY_COLUMNS)
             prior = read_or_none(s, closed_dir)
             if prior is not None:
