@@ -247,25 +247,47 @@ def customer_visit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def basket_pairs(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+def basket_pairs(spark: SparkSession, base_dir: str, k: int = 100, probe_items: int = 64) -> DataFrame:
     """The ``k`` item pairs most often bought together in one transaction.
 
-    Baskets are sets of distinct PLUs, so a basket holds at most as many
-    items as the item catalogue and its pairs are bounded by the catalogue,
-    not by the data. Pair counts are partially aggregated before the shuffle;
-    the top ``k`` is taken per partition and merged (no global sort)."""
+    Baskets are sets of distinct PLUs. Pairs are formed only from items that
+    can still reach the top ``k`` (support pruning, exact): a pair is in no
+    more baskets than either of its items, so once ``k`` pairs are known to
+    reach ``c`` baskets, items in fewer than ``c`` baskets are dropped before
+    pairing. ``c`` comes from the pairs of the ``probe_items`` most frequent
+    items; with a long-tailed catalogue this keeps the pairs formed per basket
+    far below the square of its size. Pair counts are partially aggregated
+    before the shuffle and only the top ``k`` reach the final sort."""
     d = _distinct_details(spark, base_dir).filter((F.col("stdetail_qty") > 0) & (F.col("plu") != ""))
     basket = d.select("transaction_number", "plu").distinct()
-    a, b = basket.alias("a"), basket.alias("b")
-    pairs = a.join(b, (F.col("a.transaction_number") == F.col("b.transaction_number")) & (F.col("a.plu") < F.col("b.plu")))
-    counts = pairs.groupBy(F.col("a.plu").alias("plu_a"), F.col("b.plu").alias("plu_b")).agg(
-        F.count(F.lit(1)).alias("transactions")
+    freq = basket.groupBy("plu").agg(F.count(F.lit(1)).alias("baskets"))
+    probe = freq.orderBy(F.col("baskets").desc(), "plu").limit(probe_items).select("plu")
+    floor_row = (
+        _pair_counts(basket.join(F.broadcast(probe), "plu"))
+        .orderBy(F.col("transactions").desc())
+        .limit(k)
+        .agg(F.count(F.lit(1)).alias("n"), F.min("transactions").alias("c"))
+        .first()
     )
+    floor = floor_row["c"] if floor_row["n"] >= k else 1
+    kept = freq.filter(F.col("baskets") >= floor).select("plu")
+    # The kept items are joined without a hint: AQE broadcasts them when the
+    # measured side is small and shuffles otherwise.
+    counts = _pair_counts(basket.join(kept, "plu")).filter(F.col("transactions") >= floor)
     top = counts.orderBy(F.col("transactions").desc(), "plu_a", "plu_b").limit(k)
     w = Window.orderBy(F.col("transactions").desc(), "plu_a", "plu_b")
     return top.select(F.row_number().over(w).cast("long").alias("rank"), "plu_a", "plu_b", "transactions")
 
 
+def _pair_counts(basket: DataFrame) -> DataFrame:
+    """Baskets holding each unordered PLU pair (plu_a < plu_b)."""
+    a, b = basket.alias("a"), basket.alias("b")
+    pairs = a.join(b, (F.col("a.transaction_number") == F.col("b.transaction_number")) & (F.col("a.plu") < F.col("b.plu")))
+    return pairs.groupBy(F.col("a.plu").alias("plu_a"), F.col("b.plu").alias("plu_b")).agg(
+        F.count(F.lit(1)).alias("transactions")
+    )
+
+
 def weekly_chain_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chain-wide net sales and transactions per Monday-first calendar week."""
     h = latest_headers(spark, base_dir)
