@@ -1,9 +1,15 @@
 """Physical plans: no Python in the hot path, no Cartesian products, masters
-broadcast, and one shuffle of the detail side for the flagship fact."""
+broadcast, one shuffle of the detail side for the flagship fact, and hot
+transaction keys split across tasks."""
 
 from __future__ import annotations
 
-from tests.conftest import data_dir
+import os
+import re
+
+import duckdb
+
+from tests.conftest import data_dir, rows_of_spark
 from tillflow.plans import analytics, facts
 
 
@@ -16,9 +22,9 @@ def test_flagship_plan(spark):
     plan = plan_of(facts.sales_detail_fact(spark, data_dir("sf0.001")))
     assert "EvalPython" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BroadcastHashJoin" in plan
-    # The detail extract is shuffled once, on transaction_number, before it is typed.
-    scan_shuffles = [ln for ln in plan.splitlines() if "Exchange hashpartitioning(transaction_number#" in ln]
-    assert len(scan_shuffles) >= 1
+    # The typed detail lines are shuffled once, on their transaction number, for the whole join chain.
+    final = plan.split("Initial Plan")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(__l_transaction_number#\d+, \d+\)", final)) == 1
 
 
 def test_fact_plans_have_no_python_or_cartesian(spark):
@@ -35,3 +41,52 @@ def test_batch_window_is_pushed_to_the_scan(spark):
     df = facts.sales_detail_fact_window(spark, data_dir("sf0.001"), dt.date(2026, 3, 2), dt.date(2026, 3, 4))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(source_file), GreaterThanOrEqual(source_file,data_source_20260302)" in plan
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.files.maxPartitionBytes": "32k",
+    "spark.sql.files.openCostInBytes": "1k",
+}
+
+
+def _hot_key_copy(src: str, dst: str) -> None:
+    """A copy of the POS tables in which a third of the detail lines carry one
+    transaction number (made up for the test), written in small row groups so
+    each scan has many map tasks."""
+    con = duckdb.connect()
+    for f in os.listdir(src):
+        if not f.endswith(".parquet"):
+            continue
+        rel = f"read_parquet('{os.path.join(src, f)}')"
+        if f == "sales_transaction_details.parquet":
+            hot = con.execute(f"SELECT min(transaction_number) FROM {rel}").fetchone()[0]
+            rel = (f"(SELECT * REPLACE (CASE WHEN hash(stdetail_seq, plu, source_file) % 3 = 0 "
+                   f"THEN '{hot}' ELSE transaction_number END AS transaction_number) FROM {rel})")
+        con.execute(f"COPY (SELECT * FROM {rel}) TO '{os.path.join(dst, f)}' (FORMAT parquet, ROW_GROUP_SIZE 1024)")
+
+
+def test_hot_transaction_key_is_split_across_tasks(spark, fresh_dir):
+    _hot_key_copy(data_dir("sf0.01"), fresh_dir)
+    before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        df = facts.sales_detail_fact(spark, fresh_dir)
+        split = rows_of_spark(df)
+        plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert "isFinalPlan=true" in plan
+        assert "SortMergeJoin(skew=true)" in plan, [ln for ln in plan.splitlines() if "SortMergeJoin" in ln or "AQEShuffleRead" in ln]
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+        assert split == rows_of_spark(facts.sales_detail_fact(spark, fresh_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

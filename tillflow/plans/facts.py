@@ -8,16 +8,22 @@ Plans are declared once and left to Catalyst. Two choices matter at scale:
 
 * Master tables (branches, payment types, items) have a fixed size and are
   broadcast after a row-count check; every other join is a shuffle join on
-  the transaction key, with AQE splitting skewed partitions.
+  the transaction key.
 * Every right-hand table's join keys are never NULL (the extracts' key
   fields are never NULL and loading keeps them so; the one exception, order
   lines without a ticket, is filtered where its NULL key cannot match), so
   plain equality pairs exactly the rows null-safe equality would. Plain keys
-  let one hash partitioning on ``transaction_number`` serve the consecutive
-  joins and the final distinct of a fact, instead of a reshuffle per join
-  (with ``spark.sql.requireAllClusterKeysForCoPartition=false``, see
-  ``tillflow.session``). A transaction is a handful of rows, so that key
-  cannot be skewed.
+  let the hash partitioning on ``transaction_number`` that the first join
+  asks for serve the consecutive joins and the final distinct of a fact,
+  instead of a reshuffle per join (with
+  ``spark.sql.requireAllClusterKeysForCoPartition=false``, see
+  ``tillflow.session``).
+* A transaction number shared by a large share of the lines (a placeholder
+  or a replayed number) must not land in one task. The shuffles are the ones
+  the joins require, not explicit repartitions, so AQE measures them and
+  splits a skewed partition across tasks; with
+  ``spark.sql.adaptive.forceOptimizeSkewedJoin`` it does so even where the
+  split costs a later reshuffle. Unskewed runs keep the single shuffle.
 * A left join maps duplicate input rows to duplicate output rows, so a
   whole-row ``distinct`` at the end of a fact removes every duplicate an
   intermediate ``distinct`` would have. The facts therefore skip the
@@ -125,12 +131,13 @@ class PosExtracts:
         return self._cache[table]
 
     def by_transaction(self, table: str) -> DataFrame:
-        """A raw extract hash-partitioned on its verbatim transaction number.
+        """A raw extract that will be joined on its transaction number.
 
-        Loading keeps that column as it is, so the partitioning survives typing
-        and serves the transaction joins that follow: the shuffle the first
-        join needs anyway happens before typing, which then runs in parallel."""
-        return self.raw(table).repartition("transaction_number")
+        Partitioning is left to the first join's own shuffle (not an explicit
+        ``repartition``), which AQE can split when one number is hot; loading
+        keeps the column as it is, so that partitioning serves the joins that
+        follow."""
+        return self.raw(table)
 
 
 def _bk(df: DataFrame, keys: list) -> list:

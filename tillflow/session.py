@@ -1,7 +1,8 @@
 """Spark session settings the jobs are designed for.
 
 Adaptive query execution re-plans joins and coalesces shuffle partitions at
-run time and splits skewed join partitions; ANSI mode makes a bad cast fail
+run time and splits skewed join partitions, even where the split needs a
+later reshuffle (a hot key must never sit in one task); ANSI mode makes a bad cast fail
 the job instead of producing NULL; timestamps are zone-free; joins may reuse
 a partitioning on a subset of their keys.
 """
@@ -16,6 +17,7 @@ JOB_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
