@@ -262,14 +262,15 @@ def basket_pairs(spark: SparkSession, base_dir: str, k: int = 100, probe_items:
     basket = d.select("transaction_number", "plu").distinct()
     freq = basket.groupBy("plu").agg(F.count(F.lit(1)).alias("baskets"))
     probe = freq.orderBy(F.col("baskets").desc(), "plu").limit(probe_items).select("plu")
-    floor_row = (
+    # The floor is a scalar subquery of the same plan, so the basket shuffle
+    # is shared with the main query rather than recomputed by a second job.
+    floor = (
         _pair_counts(basket.join(F.broadcast(probe), "plu"))
         .orderBy(F.col("transactions").desc())
         .limit(k)
-        .agg(F.count(F.lit(1)).alias("n"), F.min("transactions").alias("c"))
-        .first()
+        .agg(F.when(F.count(F.lit(1)) >= k, F.min("transactions")).otherwise(F.lit(1)).alias("floor"))
+        .scalar()
     )
-    floor = floor_row["c"] if floor_row["n"] >= k else 1
     kept = freq.filter(F.col("baskets") >= floor).select("plu")
     # The kept items are joined without a hint: AQE broadcasts them when the
     # measured side is small and shuffles otherwise.
