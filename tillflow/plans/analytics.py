@@ -51,6 +51,26 @@ def duplicate_audit_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def item_master_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PLUs whose item master rows disagree on category, article code or description.
+
+    The master lists an item once per branch row; a non-blank PLU is reported
+    when its rows carry more than one distinct category (item_burui), article
+    code or description (NULLs are not values), with its row count, branch
+    count and the distinct count of each attribute. Distinct counts are
+    partial aggregates, so a PLU listed under every branch still reaches the
+    shuffle as one row per distinct value and map task."""
+    items = pos.type_item_master(read_extract(spark, base_dir, "item_master"), keep=("branch_id",))
+    g = items.filter(F.col("plu") != "").groupBy("plu").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("branch_id").alias("branches"),
+        F.count_distinct("item_burui").alias("categories"),
+        F.count_distinct("item_article_code").alias("article_codes"),
+        F.count_distinct("item_long_description").alias("descriptions"),
+    )
+    return g.filter((F.col("categories") > 1) | (F.col("article_codes") > 1) | (F.col("descriptions") > 1))
+
+
 def resent_headers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions with more than one header row: rows, files and distinct variants."""
     raw = read_extract(spark, base_dir, "sales_transactions")

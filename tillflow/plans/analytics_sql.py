@@ -213,3 +213,15 @@ SELECT st_branch_id AS branch_id, {pos_date('st_transaction_date')} AS sales_dat
        CAST(count(DISTINCT {strip('st_customer_id')}) AS DOUBLE) AS customers_estimate
 FROM sales_transactions WHERE {strip('st_customer_id')} <> '' GROUP BY 1, 2
 """
+
+ITEM_MASTER_CONFLICTS_SQL = f"""
+WITH i AS (SELECT {strip('plu')} AS plu, {strip('branch_id')} AS branch_id, item_burui,
+                  {strip('item_article_code')} AS item_article_code,
+                  replace(item_long_description, chr(65533), '') AS item_long_description
+           FROM item_master)
+SELECT plu, count(*) AS rows, count(DISTINCT branch_id) AS branches, count(DISTINCT item_burui) AS categories,
+       count(DISTINCT item_article_code) AS article_codes, count(DISTINCT item_long_description) AS descriptions
+FROM i WHERE plu <> '' GROUP BY plu
+HAVING count(DISTINCT item_burui) > 1 OR count(DISTINCT item_article_code) > 1
+    OR count(DISTINCT item_long_description) > 1
+"""

@@ -68,13 +68,15 @@ def type_payment_types(raw: DataFrame) -> DataFrame:
     )
 
 
-def type_item_master(raw: DataFrame) -> DataFrame:
-    """Item master reduced to four columns; undecodable characters removed."""
+def type_item_master(raw: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Item master reduced to four columns (plus stripped ``keep`` fields);
+    undecodable characters removed."""
     return raw.select(
         strip("plu").alias("plu"),
         _c("item_burui").alias("item_burui"),
         strip("item_article_code").alias("item_article_code"),
         remove_replacement_chars("item_long_description").alias("item_long_description"),
+        *[strip(c).alias(c) for c in keep],
     )
 
 

@@ -56,4 +56,5 @@ def reference_sql() -> dict[str, str]:
         "transaction_reconciliation": analytics_sql.TRANSACTION_RECONCILIATION_SQL,
         "resent_headers": analytics_sql.RESENT_HEADERS_SQL,
         "duplicate_audit_extracts": analytics_sql.DUPLICATE_AUDIT_EXTRACTS_SQL,
+        "item_master_conflicts": analytics_sql.ITEM_MASTER_CONFLICTS_SQL,
     }
