@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark
 from tillflow.plans import analytics, analytics_sql, batches, facts, forecast, headers
+from tillflow.plans.compare import pos_store_daily_sales
 from tillflow.plans.forecast import fit_daily_sales, forecast_from
 
 
@@ -149,3 +150,51 @@ def test_landed_report_files_cover_every_csv(spark):
     base = data_dir("sf0.001")
     n = sum(1 for r in pq.read_table(f"{base}/landed_files.parquet").to_pylist() if r["content"] is not None)
     assert n > 0
+
+
+def _holdout_brute_force(rows, holdout_days):
+    """Per-store trend plus weekday fit and held-out errors, in plain Python."""
+    by_store = {}
+    for s, d, y in rows:
+        by_store.setdefault(s, []).append((d, y))
+    out = {}
+    for s, pts in by_store.items():
+        cut = max(d for d, _ in pts) - dt.timedelta(days=holdout_days)
+        train = [(d, y) for d, y in pts if d <= cut]
+        held = [(d, y) for d, y in pts if d > cut]
+        if not train or not held:
+            continue
+        first = min(d for d, _ in train)
+        ts = [((d - first).days, y) for d, y in train]
+        n = len(ts)
+        st, sy = sum(t for t, _ in ts), sum(y for _, y in ts)
+        stt, sty = sum(t * t for t, _ in ts), sum(t * y for t, y in ts)
+        den = n * stt - st * st
+        b = (n * sty - st * sy) / den if den != 0 else 0.0
+        a = (sy - b * st) / n
+        res = {}
+        for d, y in train:
+            res.setdefault(d.isoweekday() % 7 + 1, []).append(y - a - b * (d - first).days)
+        eff = {k: sum(v) / len(v) for k, v in res.items()}
+        errs = [(a + b * (d - first).days + eff.get(d.isoweekday() % 7 + 1, 0.0) - y, y) for d, y in held]
+        pct = [abs(e / y) for e, y in errs if y != 0]
+        out[s] = (
+            n, len(errs), sum(abs(e) for e, _ in errs) / len(errs),
+            math.sqrt(sum(e * e for e, _ in errs) / len(errs)), sum(e for e, _ in errs) / len(errs),
+            sum(pct) / len(pct) if pct else None,
+        )
+    return out
+
+
+@pytest.mark.parametrize("holdout_days", [3, 7])
+def test_forecast_holdout_accuracy_equals_brute_force(spark, holdout_days):
+    base = data_dir("sf0.01")
+    daily = pos_store_daily_sales(spark, base).select("store_code", "date", "pos_net_sales").collect()
+    want = _holdout_brute_force([tuple(r) for r in daily], holdout_days)
+    got = {r["store_code"]: r for r in forecast.forecast_holdout_accuracy(spark, base, holdout_days).collect()}
+    assert set(got) == set(want) and want
+    for s, (fit_days, held, mae, rmse, bias, mape) in want.items():
+        r = got[s]
+        assert (r["fit_days"], r["holdout_days"]) == (fit_days, held)
+        for x, y in ((r["mae"], mae), (r["rmse"], rmse), (r["bias"], bias), (r["mape"], mape)):
+            assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-6)

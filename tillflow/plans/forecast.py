@@ -7,7 +7,8 @@ window and group aggregation over one hash partitioning by store (the
 weekday windows and the final grouping reuse it), so fitting costs a single
 shuffle of the daily totals and nothing reaches the driver. Predictions
 cover ``horizon`` days after each store's last sales day, for comparison with
-the finance forecasts.
+the finance forecasts; ``forecast_holdout_accuracy`` measures the model on
+each store's own most recent days, held out from the fit.
 """
 
 from __future__ import annotations
@@ -57,16 +58,48 @@ def daily_sales_forecast(spark: SparkSession, base_dir: str, horizon: int = 7) -
     return forecast_from(fit_daily_sales(daily), horizon)
 
 
+def predicted(model_date: str) -> "F.Column":
+    """The model's net sales for the date column ``model_date`` (model columns in scope)."""
+    t = F.datediff(model_date, "first_date").cast("double")
+    effect = F.coalesce(F.col("weekday_effects")[F.dayofweek(model_date)], F.lit(0.0))
+    return F.col("intercept") + F.col("slope") * t + effect
+
+
 def forecast_from(model: DataFrame, horizon: int) -> DataFrame:
     days = model.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead"))
     days = days.withColumn("forecast_date", F.date_add("last_date", F.col("ahead")))
-    t = F.datediff("forecast_date", "first_date").cast("double")
-    effect = F.coalesce(F.col("weekday_effects")[F.dayofweek("forecast_date")], F.lit(0.0))
     return days.select(
         "store_code",
         "forecast_date",
         F.col("ahead").cast("long").alias("days_ahead"),
-        (F.col("intercept") + F.col("slope") * t + effect).alias("predicted_net_sales"),
+        predicted("forecast_date").alias("predicted_net_sales"),
         "history_days",
         F.col("slope").alias("trend_per_day"),
     )
+
+
+def forecast_holdout_accuracy(spark: SparkSession, base_dir: str, holdout_days: int = 7) -> DataFrame:
+    """Forecast error per store on its last ``holdout_days`` calendar days.
+
+    Each store's model is fitted on its sales days up to ``holdout_days``
+    before its last sales day and scored on the sales days after that: mean
+    absolute error, root mean square error, bias (mean of predicted minus
+    actual) and mean absolute percentage error over days with non-zero sales.
+    Stores whose history ends inside the held-out span have no row. Cutoff,
+    fit and scoring share one partitioning by store."""
+    daily = pos_store_daily_sales(spark, base_dir).select("store_code", "date", F.col("pos_net_sales").alias("y"))
+    cut = F.date_sub(F.max("date").over(Window.partitionBy("store_code")), holdout_days)
+    d = daily.withColumn("__cut", cut)
+    model = fit_daily_sales(d.filter(F.col("date") <= F.col("__cut")).drop("__cut"))
+    held = d.filter(F.col("date") > F.col("__cut")).drop("__cut")
+    err = held.join(model, "store_code").select(
+        "store_code", "history_days", "y", (predicted("date") - F.col("y")).alias("__e")
+    )
+    return err.groupBy("store_code").agg(
+        F.first("history_days").alias("fit_days"),
+        F.count(F.lit(1)).alias("holdout_days"),
+        F.avg(F.abs("__e")).alias("mae"),
+        F.sqrt(F.avg(F.col("__e") * F.col("__e"))).alias("rmse"),
+        F.avg("__e").alias("bias"),
+        F.avg(F.when(F.col("y") != 0, F.abs(F.col("__e") / F.col("y")))).alias("mape"),
+    )
