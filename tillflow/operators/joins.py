@@ -135,16 +135,22 @@ def join_outer(left: DataFrame, right: DataFrame, keys, **kw) -> DataFrame:
     return overwrite_join(left, right, keys, "outer", **kw)
 
 
-_PROVEN_ROWS: dict[int, int] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only for a side whose row count is proven small.
-
-    Counting is one cheap pass over a master table, remembered per plan.
-    Beyond the bound the side is returned unhinted, and the planner (with AQE)
-    chooses a shuffle join."""
-    key = df.semanticHash()
-    if key not in _PROVEN_ROWS:
-        _PROVEN_ROWS[key] = df.count()
-    return F.broadcast(df) if _PROVEN_ROWS[key] <= max_rows else df
+def table_bytes(df: DataFrame) -> int:
+    """Bytes that the values of ``df`` take now, measured in one pass."""
+    variable = ("string", "binary", "array", "map", "struct")
+    sizes = [
+        F.coalesce(F.sum(F.octet_length(F.col(c) if t in ("string", "binary") else F.to_json(F.struct(F.col(c))))), F.lit(0))
+        for c, t in df.dtypes
+        if t.startswith(variable)
+    ]
+    rows, *lengths = df.agg(F.count("*"), *sizes).first()
+    return rows * 16 * len(df.columns) + sum(lengths)
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+    """Hint a broadcast only for a side that measures at most ``max_bytes`` now.
+
+    The size is taken anew for every plan, so a table that grows in place loses
+    the hint. Beyond the bound the side is returned unhinted, and the planner
+    (with AQE) chooses a shuffle join."""
+    return F.broadcast(df) if table_bytes(df) <= max_bytes else df

@@ -17,7 +17,6 @@ from tillflow.functions.columns import day_of_transaction, strip
 from tillflow.operators.joins import broadcast_if_small
 from tillflow.operators.rows import distinct_records, duplicate_audit
 from tillflow.plans import pos
-from tillflow.plans.facts import MASTER_BROADCAST_ROWS
 from tillflow.plans.headers import latest_headers
 from tillflow.sources.extracts import EXTRACT_FIELDS, read_extract
 
@@ -33,7 +32,7 @@ def _distinct_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _branches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return broadcast_if_small(pos.load_branches(spark, base_dir), MASTER_BROADCAST_ROWS)
+    return broadcast_if_small(pos.load_branches(spark, base_dir))
 
 
 # Data quality
@@ -99,7 +98,7 @@ def unknown_branch_headers(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmatched_detail_plu(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sold PLUs missing from the item master, with line count and net sales."""
     details = pos.load_sales_details(spark, base_dir)
-    items = broadcast_if_small(pos.load_item_master(spark, base_dir).select("plu").distinct(), MASTER_BROADCAST_ROWS)
+    items = broadcast_if_small(pos.load_item_master(spark, base_dir).select("plu").distinct())
     missing = details.join(items, "plu", "left_anti")
     return missing.groupBy("plu").agg(
         F.count(F.lit(1)).alias("detail_lines"), F.sum("stdetail_net_price").alias("net_sales")
@@ -109,7 +108,7 @@ def unmatched_detail_plu(spark: SparkSession, base_dir: str) -> DataFrame:
 def unknown_payment_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment type ids missing from the master or present with a blank class."""
     pays = pos.load_payments(spark, base_dir)
-    types = broadcast_if_small(pos.load_payment_types(spark, base_dir), MASTER_BROADCAST_ROWS)
+    types = broadcast_if_small(pos.load_payment_types(spark, base_dir))
     j = pays.join(types.select("payment_types", "paid_types"), "payment_types", "left")
     j = j.withColumn(
         "status",
@@ -204,7 +203,7 @@ def item_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def payment_mix_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment count and amount per sales day and payment class."""
     pays = pos.type_payments(distinct_records(read_extract(spark, base_dir, "paid")))
-    types = broadcast_if_small(pos.load_payment_types(spark, base_dir), MASTER_BROADCAST_ROWS)
+    types = broadcast_if_small(pos.load_payment_types(spark, base_dir))
     j = pays.join(types.select("payment_types", "paid_types"), "payment_types", "left")
     j = j.withColumn("sales_day", day_of_transaction("transaction_number")).filter(F.col("sales_day").isNotNull())
     return j.groupBy("sales_day", "paid_types").agg(

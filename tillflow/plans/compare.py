@@ -18,7 +18,6 @@ from tillflow.functions.columns import strip
 from tillflow.operators.joins import broadcast_if_small
 from tillflow.plans import pos, reports
 from tillflow.plans.analytics import branch_daily_sales_of, padded_branch
-from tillflow.plans.facts import MASTER_BROADCAST_ROWS
 from tillflow.plans.headers import latest_headers
 from tillflow.sources.extracts import read_extract
 
@@ -39,7 +38,7 @@ def store_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """branch_id (stripped) to store_code (stripped branch_sap)."""
     raw = read_extract(spark, base_dir, "branches")
     m = raw.select(strip("branch_id").alias("branch_id"), strip("branch_sap").alias("store_code"))
-    return broadcast_if_small(m, MASTER_BROADCAST_ROWS)
+    return broadcast_if_small(m)
 
 
 def pos_store_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:

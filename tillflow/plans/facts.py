@@ -64,9 +64,6 @@ from tillflow.operators.rules import (
 from tillflow.plans import pos
 from tillflow.sources.extracts import EXTRACT_FIELDS, read_extract
 
-# Row bound under which a master table is broadcast to every task.
-MASTER_BROADCAST_ROWS = 200_000
-
 ORDER_KEY = ["branch_id", "sales_date", "cash_register_id", "order_id"]
 
 TICKET_LINE_COLUMNS = [
@@ -163,7 +160,7 @@ def transaction_calendar_of(headers_raw: DataFrame, branches: DataFrame) -> Data
         F.col("st_branch_id").alias("__branch_key"),
         *pos.carried(headers_raw),
     )
-    br = broadcast_if_small(branches.select("branch_id"), MASTER_BROADCAST_ROWS)
+    br = broadcast_if_small(branches.select("branch_id"))
     return join_left(hdr, br, [("__branch_key", "branch_id")]).drop("__branch_key")
 
 
@@ -282,7 +279,7 @@ def order_lines_with_ticket(spark: SparkSession, base_dir: str, *, window: tuple
 def detail_with_item(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date, _dt.date] | None = None) -> DataFrame:
     """Every sales detail line with item category, article code and long description."""
     ex = PosExtracts(spark, base_dir, window)
-    items = broadcast_if_small(pos.type_item_master(ex.raw("item_master")), MASTER_BROADCAST_ROWS)
+    items = broadcast_if_small(pos.type_item_master(ex.raw("item_master")))
     return join_left(pos.type_sales_details(ex.raw("sales_transaction_details")), items, ["plu"])
 
 
@@ -291,7 +288,7 @@ def payments_with_type_of(payments: DataFrame, types: DataFrame, *, unknown_as_b
 
     A type missing from the master keeps its payment with NULL description,
     class and card code, or with blanks when ``unknown_as_blank``."""
-    t = broadcast_if_small(types, MASTER_BROADCAST_ROWS)
+    t = broadcast_if_small(types)
     j = join_left(payments, t, ["payment_types"], hit="__hit")
     j = j.filter(keep_unmatched_or("__hit", F.col("paid_types") != ""))
     if unknown_as_blank:
@@ -583,6 +580,6 @@ def paid_item_fact(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date
     )
     j = join_left(_payments_with_type(ex), lines, ["transaction_number"])
     items = pos.type_item_master(ex.raw("item_master")).withColumnRenamed("plu", "item_plu")
-    items = broadcast_if_small(items, MASTER_BROADCAST_ROWS)
+    items = broadcast_if_small(items)
     j = join_left(j, items, [("plu", "item_plu")])
     return j.select(*PAID_ITEM_COLUMNS)
