@@ -1,16 +1,20 @@
 """Text log-probabilities from a weighted backoff automaton.
 
-Known words are arcs of their own; what they leave over is a failure arc into the
-spelling states, whose n-grams are runs of bytes. There, a state is the context
-read last, a seen n-gram is an arc, and where a context lacks one, its failure
-path leads to the next shorter context, with the discounted weight. All arcs that
-texts need are weighted once, on Spark, and sent to the blocks of documents that
-need them; a block then reads each text from left to right and adds up the weights.
+The states are the contexts of a smoothed n-gram model: the root, and every word
+that makes up at least a thousandth of the training text. A state has an arc for
+each word seen behind it and a failure arc to the root for all others; words that
+training lacks share one arc. A text is read once, from left to right, adding up
+the weights on its way.
+
+The automaton grows with the corpus, so it is never held in one place. Documents
+are dealt into blocks, each block asks for the arcs that its texts can take, and
+gets just these, weighted by the counts of all training texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,11 +23,14 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.staging import read_table, staged
 
-ORDER = 6
+#: Share of the training words from which on a word is a state; so there are at
+#: most as many states as the inverse.
+STATE_SHARE = 1e-3
 DISCOUNT = 0.75
-#: The end of a text, which also fills the context before its first byte.
+#: The word that ends each text, and stands before its first one.
 END = b"\n"
-BLOCK_BYTES = 16 << 20
+ROOT = -1
+BLOCK_BYTES = 24 << 20
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
@@ -31,96 +38,86 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-def paths(texts: list[list[bytes]]) -> np.ndarray:
-    """The arc, context and next byte in one integer, for every byte of the texts.
+def words_of(text: bytes) -> list[bytes]:
+    return [*text.lower().split(), END]
 
-    Each word is read with the space behind it, each text's end as one byte."""
-    written = [END * (ORDER - 1) + b" ".join([*words, END]) for words in texts]
-    lengths = np.array([len(w) - ORDER + 1 for w in written], dtype="i8")
-    data = np.frombuffer(b"".join(written), dtype="u1")
-    arcs = np.zeros(max(0, len(data) - ORDER + 1), dtype="i8")
-    for i in range(ORDER):
-        arcs <<= 8
-        arcs |= data[i : i + len(arcs)]
-    # Between two texts the joined bytes hold runs that belong to neither.
-    return arcs[np.repeat(np.arange(len(texts)) * (ORDER - 1), lengths) + np.arange(lengths.sum())]
 
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``(word, n)`` over the training rows of ``texts``."""
 
-def _words(texts: pd.Series) -> list[list[bytes]]:
-    return [t.lower().split() for t in texts]
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen = Counter()
+            for text in batch.text:
+                seen.update(words_of(text))
+            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
 
+    partial = texts.where("not held_out").select("text").mapInPandas(count, "word binary, n long")
+    return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
-def count_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Distinct words and arcs of a block, with their counts in training texts."""
-    words, arcs = Counter(), []
-    for held_out, part in block.groupby("held_out"):
-        texts = _words(part.text)
-        seen = Counter(w for t in texts for w in t)
-        seen[END] = len(texts)
-        found, times = np.unique(paths(texts), return_counts=True)
+
+def arcs_of_block(block: pd.DataFrame, states: dict[bytes, int]) -> pd.DataFrame:
+    """``(block, state, word, n)``: the arcs that a block's texts can take, with
+    their counts in its training texts."""
+    taken: dict[int, Counter] = {ROOT: Counter()} | {s: Counter() for s in states.values()}
+    for held_out, text in zip(block.held_out, block.text):
+        words = words_of(text)
+        pairs = [(states[h], w) for h, w in zip([END, *words], words) if h in states]
         if held_out:
-            seen, times = Counter(dict.fromkeys(seen, 0)), np.zeros_like(times)
-        for word, n in seen.items():
-            words[word] += n
-        arcs.append(pd.Series(times, index=found))
-    merged = pd.concat(arcs).groupby(level=0).sum()
-    out = pd.concat([
-        pd.DataFrame({"word": list(words), "n": list(words.values())}),
-        pd.DataFrame({"arc": merged.index.astype("i8"), "n": merged.to_numpy()}),
-    ])
-    out["block"] = block.block.iloc[0]
-    return out.astype({"arc": "Int64", "n": "int64"})[["block", "word", "arc", "n"]]
-
-
-def weigh_arcs(arcs: DataFrame) -> DataFrame:
-    """``(arc, weight)``: the log10 probability of each arc's byte in its context.
-
-    ``arcs`` has distinct ``arc`` and its training count ``n``, 0 if unseen.
-    Interpolated absolute discounting: a context gives up part of every count and
-    hands it down its failure path, at whose end all 256 bytes are alike."""
-    weighted = None
-    for size in range(1, ORDER + 1):
-        part = F.lit((1 << 8 * size) - 1)
-        grams = arcs.groupBy(F.col("arc").bitwiseAND(part).alias("gram")).agg(F.sum("n").alias("n"))
-        grams = grams.withColumn("state", F.shiftright("gram", 8))
-        states = grams.groupBy("state").agg(F.sum("n").alias("total"), F.sum((F.col("n") > 0).cast("long")).alias("kinds"))
-        arc = grams.join(states, "state")
-        if weighted is None:
-            arc = arc.withColumn("shorter", F.lit(1 / 256))
+            taken[ROOT].update(dict.fromkeys(words, 0))
+            for s, w in pairs:
+                taken[s][w] += 0
         else:
-            suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1))
-            arc = arc.withColumn("suffix", suffix).join(weighted, "suffix")
-        kept, passed_on = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)), DISCOUNT * F.col("kinds") * F.col("shorter")
-        p = F.when(F.col("total") > 0, (kept + passed_on) / F.col("total")).otherwise(F.col("shorter"))
-        weighted = arc.select(F.col("gram").alias("suffix"), p.alias("shorter"))
-    return weighted.select(F.col("suffix").alias("arc"), F.log10("shorter").alias("weight"))
-
-
-def score_block(block: pd.DataFrame, known: pd.DataFrame, tokens: int, kinds: int) -> pd.DataFrame:
-    """Read the texts of a block along the weighted arcs that it asked for;
-    ``tokens`` and ``kinds`` count all training words and the distinct ones."""
-    texts = _words(block.text)
-    is_word = known.word.notna()
-    of_word = dict(zip(known.word[is_word], known.value[is_word]))
-    arcs = known[~is_word].sort_values("arc")
-    weights = arcs.value.to_numpy()[np.searchsorted(arcs.arc.to_numpy(dtype="i8"), paths(texts))]
-    lengths = np.array([len(w) for t in texts for w in [*(w + b" " for w in t), END]])
-    spelled = np.add.reduceat(weights, np.cumsum(lengths) - lengths)
-    seen = np.fromiter((of_word[w] for t in texts for w in [*t, END]), "f8", len(lengths))
-    if tokens:
-        with np.errstate(divide="ignore"):
-            whole = np.log(np.maximum(seen - DISCOUNT, 0))
-        spelled = (np.logaddexp(whole, np.log(DISCOUNT * kinds) + spelled * np.log(10)) - np.log(tokens)) / np.log(10)
-    n_tokens = np.array([len(t) + 1 for t in texts])
-    first = np.cumsum(n_tokens) - n_tokens
-    return pd.DataFrame({
-        "doc_id": block.doc_id.astype("Int64"),
-        "held_out": block.held_out,
-        "n_tokens": n_tokens,
-        "n_known": np.add.reduceat((seen > 0).astype("i8"), first),
-        "base_score": np.add.reduceat(np.log10((seen + 1) / (tokens + kinds + 1)), first),
-        "score": np.add.reduceat(spelled, first),
-    })
+            taken[ROOT].update(words)
+            for s, w in pairs:
+                taken[s][w] += 1
+    rows = {
+        "state": np.repeat(list(taken), [len(c) for c in taken.values()]),
+        "word": [w for c in taken.values() for w in c],
+        "n": [n for c in taken.values() for n in c.values()],
+    }
+    return pd.DataFrame({"block": block.block.iloc[0], **rows})
+
+
+def score_block(
+    block: pd.DataFrame, arcs: pd.DataFrame, states: dict[bytes, int], sizes: dict[int, tuple[int, int]]
+) -> pd.DataFrame:
+    """Read a block's texts along ``arcs``; ``sizes`` has the words counted behind
+    each state and how many distinct ones."""
+    tokens, kinds = sizes.get(ROOT, (0, 0))
+    root = arcs[arcs.state == ROOT]
+    seen = dict(zip(root.word, root.n))
+    # Without training texts there is one unknown word, and nothing else.
+    unknown = np.log10(DISCOUNT * kinds / tokens) if tokens else 0.0
+    from_root = {w: np.log10((n - DISCOUNT) / tokens) if n else unknown for w, n in seen.items()}
+    automaton: dict[bytes, tuple[dict[bytes, float], float]] = {}
+    by_state = dict(list(arcs[(arcs.state != ROOT) & (arcs.n > 0)].groupby("state")))
+    for word, state in states.items():
+        total, followers = sizes.get(state, (0, 0))
+        if not total:
+            continue
+        failure, own = DISCOUNT * followers / total, by_state.get(state)
+        weights = {}
+        if own is not None:
+            below = 10 ** np.array([from_root[w] for w in own.word])
+            weights = dict(zip(own.word, np.log10((own.n.to_numpy() - DISCOUNT) / total + failure * below)))
+        automaton[word] = weights, np.log10(failure)
+
+    def read(text: bytes) -> tuple[int, int, float, float]:
+        words, at_root, score = words_of(text), ({}, 0.0), 0.0
+        arcs_here, failure = automaton.get(END, at_root)
+        for word in words:
+            weight = arcs_here.get(word)
+            score += failure + from_root[word] if weight is None else weight
+            arcs_here, failure = automaton.get(word, at_root)
+        counts = np.fromiter(map(seen.__getitem__, words), "f8", len(words))
+        base = np.log10((counts + 1) / (tokens + kinds + 1)).sum()
+        return len(words), int((counts > 0).sum()), float(base), float(score)
+
+    out = pd.DataFrame([read(t) for t in block.text], columns=["n_tokens", "n_known", "base_score", "score"])
+    out.insert(0, "doc_id", block.doc_id.astype("Int64").to_numpy())
+    out.insert(1, "held_out", block.held_out.to_numpy())
+    return out
 
 
 def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -128,8 +125,8 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     score, train_tokens``.
 
     ``score`` is the model's log10 probability of the text with its end;
-    ``base_score`` that of an add-one word model. ASCII letters are lower-cased
-    and white space between words counts as one space. A NULL text counts as
+    ``base_score`` that of an add-one model of single words, which also takes all
+    unknown words for one. ASCII letters are lower-cased. A NULL text counts as
     empty; rows without a ``doc_id`` are learned from; every copy counts."""
     texts = docs.select(
         F.col("doc_id").cast("long"), is_held_out().alias("held_out"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
@@ -138,22 +135,25 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     blocks = max(1, -(-size // block_bytes))
     # The text's own hash spreads rows without an id, or with a repeated one.
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    asked = staged(dealt.groupBy("block").applyInPandas(count_block, "block long, word binary, arc long, n long"), "counts")
-    words = staged(asked.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    arcs = staged(asked.where("arc is not null").groupBy("arc").agg(F.sum("n").alias("n")), "arcs")
-    word_values = asked.select("block", "word").join(words, "word").select(
-        "block", "word", F.lit(None).cast("long").alias("arc"), F.col("n").cast("double").alias("value")
-    )
-    arc_values = asked.select("block", "arc").join(staged(weigh_arcs(arcs), "weights"), "arc").select(
-        "block", F.lit(None).cast("binary").alias("word"), "arc", F.col("weight").alias("value")
-    )
 
-    def score(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        return score_block(block, known, tokens, kinds)
+    words = staged(word_counts(texts), "words")
+    tokens = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    frequent = words.where(F.col("n") >= STATE_SHARE * tokens).orderBy("word").collect()
+    states = {bytes(r.word): i for i, r in enumerate(frequent)}
 
-    return dealt.groupBy("block").cogroup(word_values.union(arc_values).groupBy("block")).applyInPandas(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    asked = dealt.groupBy("block").applyInPandas(
+        lambda block: arcs_of_block(block, states), "block long, state int, word binary, n long"
+    )
+    asked = staged(asked, "asked-arcs")
+    arcs = staged(asked.groupBy("state", "word").agg(F.sum("n").alias("n")).where("n > 0"), "arcs")
+    per_state = arcs.groupBy("state").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).collect()
+    sizes = {r.state: (r.total, r.kinds) for r in per_state}
+    given = asked.select("block", "state", "word").join(arcs, ["state", "word"], "left").select(
+        "block", "state", "word", F.coalesce("n", F.lit(0)).alias("n")
+    )
+    return dealt.groupBy("block").cogroup(given.groupBy("block")).applyInPandas(
+        lambda block, arcs: score_block(block, arcs, states, sizes),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
     ).withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
