@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -61,16 +61,11 @@ def backfill_siblings(df: DataFrame, keys: Sequence[str], fill: Sequence[str]) -
     """Fill blank or NULL ``fill`` columns from the smallest non-blank sibling value.
 
     Siblings are rows sharing ``keys``; non-blank values are kept as they are.
-    The minimum is a window over ``keys``: when the input is already hash
-    partitioned on a prefix of them (the fact chains are, on
-    transaction_number) the window needs no shuffle and reads its input once.
-    Use it for keys whose groups are small, such as one sales line's matches."""
-    w = Window.partitionBy(*keys)
-    out = []
-    for c in df.columns:
-        if c in fill:
-            sibling = F.min(F.nullif(F.col(c), F.lit(""))).over(w)
-            out.append(F.coalesce(F.nullif(F.col(c), F.lit("")), sibling, F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
+    The smallest values are aggregated per key and joined back, so a key that
+    holds a large share of the rows can be split over many tasks."""
+    values = df.groupBy(*[F.col(k).alias(f"__key_{k}") for k in keys]).agg(
+        *[F.min(F.nullif(F.col(c), F.lit(""))).alias(f"__sibling_{c}") for c in fill]
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys]
+    filled = {c: F.coalesce(F.nullif(F.col(c), F.lit("")), F.col(f"__sibling_{c}"), F.col(c)).alias(c) for c in fill}
+    return df.join(values, same, "left").select(*[filled.get(c, F.col(c)) for c in df.columns])

@@ -24,7 +24,7 @@ from tillflow.plans.facts import (
     ticket_order_lines,
     ticket_order_lines_revised,
 )
-from tillflow.plans.headers import CommitLog, _chunks, latest_headers, read_or_none, state_dir
+from tillflow.plans.headers import CommitLog, _chunks, batch_versions, latest_headers, read_or_none, state_dir
 from tillflow.sources.extracts import read_extract
 from tillflow.sources.sinks import dump_rows, load_row_dump, write_overwrite
 
@@ -35,15 +35,6 @@ FACT_EXTRACTS = (
 )
 
 
-def extract_batch_dates(spark: SparkSession, base_dir: str, tables=FACT_EXTRACTS) -> list[_dt.date]:
-    """Batch dates present in the given extracts (one per extract day)."""
-    frames = [read_extract(spark, base_dir, t).select(batch_date("source_file").alias("batch_date")) for t in tables]
-    u = frames[0]
-    for f in frames[1:]:
-        u = u.unionByName(f)
-    return sorted(r[0] for r in u.distinct().collect() if r[0] is not None)
-
-
 def append_sales_detail_batches(
     spark: SparkSession,
     base_dir: str,
@@ -60,21 +51,24 @@ def append_sales_detail_batches(
     batches are built together in one job with the batch date as an extra
     join key, which pairs only rows of the same batch; each batch lands in its
     own ``batch_date`` partition by dynamic partition overwrite, so a partly
-    written batch is replaced on rerun and finished batches are never touched.
-    The commit log records finished batches; a restart skips them.
+    written batch is replaced on rerun. The commit log records the files that
+    finished batches were built from; a restart skips a batch until it gains one.
     ``batches_per_step`` bounds the batches per job (all pending by default).
     """
     root = table_dir or state_dir(spark, "sales_detail_batches", base_dir)
     data_dir, log = f"{root}/data", CommitLog(spark, f"{root}/_log")
-    present = extract_batch_dates(spark, base_dir)
+    versions = batch_versions(spark, base_dir, FACT_EXTRACTS)
+    present = list(versions)
     lo = start_date or (present[0] if present else None)
     hi = end_date or (present[-1] if present else None)
     wanted = [d for d in present if lo is not None and lo <= d <= hi]
-    done = log.batches("done")
-    for step in _chunks([d for d in wanted if d not in done], batches_per_step):
+    done = log.versions("done")
+    for step in _chunks([d for d in wanted if (d, versions[d]) not in done], batches_per_step):
         fact = sales_detail_fact_of(PosExtracts(spark, base_dir, batches=step))
-        write_overwrite(fact, data_dir, partition_by=["batch_date"], dynamic=True)
-        log.record(step, "done", f"{step[0]:%Y%m%d}-{step[-1]:%Y%m%d}")
+        # Rows of a date meet in few tasks, so that it gets few files.
+        dealt = fact.hint("rebalance", "batch_date")
+        write_overwrite(dealt, data_dir, partition_by=["batch_date"], dynamic=True)
+        log.record_versions("done", {d: versions[d] for d in step})
     stored = read_or_none(spark, data_dir)
     if stored is None:
         empty = sales_detail_fact_of(PosExtracts(spark, base_dir, batches=[_dt.date(1900, 1, 1)]))

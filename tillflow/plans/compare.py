@@ -11,7 +11,7 @@ POS branches map to finance store codes through the branch master's
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import strip
@@ -56,9 +56,11 @@ def _outer(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
                     *[right[c] for c in right.columns if c not in keys])
 
 
-def pos_vs_kpi_net_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """POS net sales per store and day against the KPI report's net sales."""
-    kpi = reports.report_store_kpis(spark, base_dir, keep_source=True)
+def pos_vs_kpi_net_sales(spark: SparkSession, base_dir: str, table: str = "landed_files") -> DataFrame:
+    """POS net sales per store and day against the KPI report's net sales.
+
+    ``table`` holds the report files."""
+    kpi = reports.report_store_kpis(spark, base_dir, keep_source=True, table=table)
     kpi = latest_report_value(kpi, ["store_code", "date"], "net_sales").withColumnRenamed("net_sales", "kpi_net_sales")
     j = _outer(pos_store_daily_sales(spark, base_dir), kpi, ["store_code", "date"])
     return j.select(
@@ -67,6 +69,23 @@ def pos_vs_kpi_net_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def store_sales_gap_alerts(spark: SparkSession, base_dir: str, tolerance: float = 1000, min_days: int = 2) -> DataFrame:
+    """Stores whose POS and KPI report net sales differ by more than ``tolerance``
+    on at least ``min_days`` consecutive days, one row per unbroken run."""
+    days = pos_vs_kpi_net_sales(spark, base_dir, "kpi_report_files").where(F.abs("difference") > tolerance)
+    # Consecutive dates less their rank are one and the same date.
+    rank = F.row_number().over(Window.partitionBy("store_code").orderBy("date"))
+    runs = days.withColumn("run", F.date_sub("date", rank)).groupBy("store_code", "run").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("days"),
+        F.sum("pos_net_sales").alias("pos_net_sales"), F.sum("kpi_net_sales").alias("kpi_net_sales"),
+        F.max(F.abs("difference")).cast("double").alias("largest_gap"),
+    )
+    return runs.where(F.col("days") >= min_days).select(
+        "store_code", "first_date", "last_date", "days", "pos_net_sales", "kpi_net_sales",
+        (F.col("pos_net_sales") - F.col("kpi_net_sales")).alias("difference"), "largest_gap",
+    )
+
+
 def _actual_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     d = pos_store_daily_sales(spark, base_dir)
     return d.groupBy(

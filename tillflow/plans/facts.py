@@ -357,7 +357,12 @@ def _revised_core(
     backfill: bool,
     price_checked: bool = False,
     keep_price: bool = False,
+    distinct_lines: bool = False,
 ) -> DataFrame:
+    """Detail lines with calendar, ticket order line, order type and discount.
+
+    ``distinct_lines`` removes repeated order types before they meet their times
+    and repeated lines after the backfill, for callers that join further rows."""
     details = pos.type_sales_details(ex.by_transaction("sales_transaction_details"))
     cal = transaction_calendar_of(
         ex.by_transaction("sales_transactions"), pos.type_branches(ex.raw("branches"), strip_fields=False)
@@ -369,6 +374,7 @@ def _revised_core(
     timeline = order_type_timeline_of(
         pos.type_type_micros(ex.raw("transaction_type_micros"), drop_blank_transaction=False),
         pos.type_type_time(ex.raw("transaction_type_time")),
+        dedup_before=distinct_lines,
         dedup_after=False,
     )
     j = join_left(details, cal, ["transaction_number"])
@@ -381,6 +387,8 @@ def _revised_core(
         j = j.drop("price", "qty")
     if backfill:
         j = backfill_siblings(j, ["transaction_number", "stdetail_seq"], ["dorder_upref", "dorder_ordertxt"])
+    if distinct_lines:
+        j = j.distinct()
     j = join_left(j, timeline, ["transaction_number"], hit="__hit")
     j = j.filter(keep_unmatched_or("__hit", F.col("dtype") != "")).drop("__hit")
     return _with_part_discounts(j, pos.type_part_discounts(ex.raw("part_disc"), copy_date_as_date=True))
@@ -570,7 +578,9 @@ def paid_item_fact(spark: SparkSession, base_dir: str, *, window: tuple[_dt.date
 
     30 columns; the item master's PLU is ``item_plu``. Amounts repeat across rows."""
     ex = PosExtracts(spark, base_dir, window)
-    lines = _revised_core(ex, drop_blank_plu=True, filled_placeholder=True, backfill=True, keep_price=True)
+    lines = _revised_core(
+        ex, drop_blank_plu=True, filled_placeholder=True, backfill=True, keep_price=True, distinct_lines=True
+    )
     lines = lines.select(
         "transaction_number",
         *[F.col(f"st_{n}").alias(f"st_transaction_{n}") for n in SHORT_CALENDAR],

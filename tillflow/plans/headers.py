@@ -9,8 +9,8 @@ any further tie, so the winner is deterministic).
 
 That rule is a maximum under one total order, so merging batches one at a
 time, all at once, or again after a restart gives the same table. The batch
-computation (``latest_headers_of``) is one hash aggregation with map-side
-partial aggregation; ``upsert_latest_headers`` is the incremental job that
+computation (``latest_headers_of``) is one aggregation with map-side partial
+aggregation; ``upsert_latest_headers`` is the incremental job that
 maintains the stored table batch by batch.
 """
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,7 @@ def latest_headers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Version of the stored state layout; state written under another version is
 # never resumed.
-STATE_VERSION = "s3"
+STATE_VERSION = "s4"
 
 
 def state_dir(spark: SparkSession, job: str, base_dir: str) -> str:
@@ -68,10 +69,13 @@ def state_dir(spark: SparkSession, job: str, base_dir: str) -> str:
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 class CommitLog:
@@ -99,8 +103,17 @@ class CommitLog:
     def steps(self, stage: str) -> set[str]:
         return {step for _, st, step in self._load() if st == stage}
 
+    def versions(self, stage: str) -> set[tuple[_dt.date, str]]:
+        return {(b, step) for b, st, step in self._load() if st == stage}
+
     def record(self, batches: list[_dt.date], stage: str, step: str) -> None:
-        rows = [(b, stage, step) for b in batches] or [(None, stage, step)]
+        self._append([(b, stage, step) for b in batches] or [(None, stage, step)])
+
+    def record_versions(self, stage: str, versions: dict[_dt.date, str]) -> None:
+        """Record which files each batch was built from."""
+        self._append([(b, stage, v) for b, v in versions.items()])
+
+    def _append(self, rows: list[tuple]) -> None:
         self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
         self._load().update(rows)
 
@@ -110,6 +123,18 @@ def batch_dates(df: DataFrame) -> list[_dt.date]:
     return sorted(r[0] for r in df.select("batch_date").distinct().collect() if r[0] is not None)
 
 
+def batch_versions(spark: SparkSession, base_dir: str, tables: Iterable[str]) -> dict[_dt.date, str]:
+    """Per batch date, a digest of the extract files that delivered it, so that a
+    date that gains a file is known to have changed."""
+    files = None
+    for table in tables:
+        part = read_extract(spark, base_dir, table).select("source_file").distinct()
+        files = part if files is None else files.unionByName(part)
+    digest = F.sha2(F.array_join(F.array_sort(F.collect_set("source_file")), "\n"), 256)
+    per_date = files.groupBy(batch_date("source_file").alias("batch_date")).agg(F.substring(digest, 1, 16).alias("version"))
+    return {r.batch_date: r.version for r in per_date.orderBy("batch_date").collect() if r.batch_date is not None}
+
+
 def _chunks(items: list, size: int | None) -> list[list]:
     if not items:
         return []
@@ -166,17 +191,21 @@ def upsert_latest_headers(
 
     The table is partitioned by the sales day written in the transaction
     number, so a merge rewrites only the days a batch touches. A restart skips
-    done batches and replays a staged step (see ``merge_header_step``).
+    batches whose files are all merged and replays a staged step (see
+    ``merge_header_step``); a batch that has gained a file is merged again.
     ``batches_per_step`` bounds how many pending batches one step merges (all
     pending by default); the result does not depend on it.
     """
     root = table_dir or state_dir(spark, "keyed_headers", base_dir)
     log = CommitLog(spark, f"{root}/_log")
     rows = typed_header_batches(read_extract(spark, base_dir, "sales_transactions"))
-    done = log.batches("done")
-    pending = [b for b in batch_dates(rows) if b not in done]
+    versions = batch_versions(spark, base_dir, ["sales_transactions"])
+    pending = [b for b, v in versions.items() if (b, v) not in log.versions("merged")]
     for step in _chunks(pending, batches_per_step):
-        step_id = f"{step[0]:%Y%m%d}-{step[-1]:%Y%m%d}-{len(step)}"
+        merged = {b: versions[b] for b in step}
+        files = hashlib.sha1("".join(merged.values()).encode()).hexdigest()[:12]
+        step_id = f"{step[0]:%Y%m%d}-{step[-1]:%Y%m%d}-{files}"
         merge_header_step(spark, rows.filter(F.col("batch_date").isin(step)), root, step_id, step)
+        log.record_versions("merged", merged)
     stored = stored_headers(spark, root)
     return stored if stored is not None else latest_headers_of(rows).limit(0)

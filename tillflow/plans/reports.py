@@ -99,8 +99,8 @@ def _typed(
     return df.select(*[cols[name] for name in output], *keep)
 
 
-def _records(spark: SparkSession, base_dir: str, match: Column, batch=None) -> DataFrame:
-    files = report_csv_files(read_landed_files(spark, base_dir))
+def _records(spark: SparkSession, base_dir: str, match: Column, batch=None, table: str = "landed_files") -> DataFrame:
+    files = report_csv_files(read_landed_files(spark, base_dir, table))
     if batch is not None:
         # Only files of one batch date, chosen before their text is split.
         files = files.filter(F.substring(file_name_of("path"), 13, 8) == f"{batch:%Y%m%d}")
@@ -132,12 +132,14 @@ def report_discounts_daily(spark: SparkSession, base_dir: str, *, keep_source: b
     return _typed(recs, "DiscDailyDetail", layout, out, "date", lambda c: report_date(c, "mdy/"), keep=SOURCE if keep_source else ())
 
 
-def report_store_kpis(spark: SparkSession, base_dir: str, *, keep_source: bool = False, batch=None) -> DataFrame:
+def report_store_kpis(
+    spark: SparkSession, base_dir: str, *, keep_source: bool = False, batch=None, table: str = "landed_files"
+) -> DataFrame:
     """Store-and-date KPI comparison."""
     layout = [("store_code", text), ("location", blank_to_null), ("date", text), ("net_sales", abs_round),
               ("prep_cost", long_), ("labor_cost", int_as_double), ("margin", long_), ("fc_percent", long_),
               ("lc_percent", long_), ("checks", long_), ("per_check", abs_cents), ("voids", abs_long)]
-    recs = _records(spark, base_dir, F.col("report") == "CompareKPIsByDate", batch)
+    recs = _records(spark, base_dir, F.col("report") == "CompareKPIsByDate", batch, table)
     out = ["store_code", "location", "net_sales", "prep_cost", "labor_cost", "margin", "fc_percent",
            "lc_percent", "checks", "per_check", "voids", "date", *CAL]
     return _typed(recs, "CompareKPIsByDate", layout, out, "date", lambda c: report_date(c, "mdy-"), keep=SOURCE if keep_source else ())

@@ -169,7 +169,8 @@ def scan_delimited(
     if lossy_utf8:
         df = df.withColumn("line", F.replace("line", F.lit(REPLACEMENT_CHAR), F.lit("")))
     if distinct_lines:
-        df = df.distinct()
+        # A line sent again in another file is the same line.
+        df = df.groupBy("line").agg(F.min("source_file").alias("source_file"))
     parts = F.split(F.col("line"), _regex_quote(sep), -1)
     n = len(fields)
     checked = F.when(

@@ -24,8 +24,8 @@ REPORT_FOLDER = "/data_output/"
 STORE_DIRECTORY_MARK = "District Allocation"
 
 
-def read_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, "landed_files"))
+def read_landed_files(spark: SparkSession, base_dir: str, table: str = "landed_files") -> DataFrame:
+    return spark.read.parquet(table_path(base_dir, table))
 
 
 def file_name_of(path: str | Column) -> Column:

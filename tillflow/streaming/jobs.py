@@ -128,6 +128,17 @@ def _winners(rows: DataFrame) -> DataFrame:
     )
 
 
+def _changed_windows(current: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Windows that differ from what was last emitted for them; one that has lost
+    all its rows is emitted with zeros."""
+    keys, totals = ["branch_id", "window_start"], ["transactions", "net_sales"]
+    last = emitted.groupBy(*keys).agg(F.max_by(F.struct(*totals), "epoch").alias("was"))
+    now = current.select(*keys, F.struct(*totals).alias("now"))
+    gone = F.struct(F.lit(0).cast("long").alias("transactions"), F.lit(0.0).alias("net_sales"))
+    both = now.join(last, keys, "full").withColumn("now", F.coalesce("now", gone))
+    return both.where(~F.col("now").eqNullSafe(F.col("was"))).select(*keys, "now.*")
+
+
 def stream_branch_hourly_sales(
     spark: SparkSession, landing_dir: str, root: str, *, max_files_per_trigger: int = 1, available_now: bool = True
 ) -> DataFrame:
@@ -135,13 +146,14 @@ def stream_branch_hourly_sales(
 
     State kept under ``root``: the counted row of every transaction (a keyed
     table partitioned by event day), the hourly totals, the event-time
-    high-water mark and the closed windows. A micro-batch may change which
+    high-water mark and the emitted windows. A micro-batch may change which
     row counts for a transaction (an earlier file arriving late); only the
     event days it touches are rewritten, and their hourly totals are
-    re-aggregated from the keyed table. Rows older than the high-water mark
-    minus the late horizon are dropped. A window is emitted to ``closed`` once
-    the horizon has passed its end. The returned result is every window's
-    current total."""
+    re-aggregated from the keyed table. Rows count however late they are: the
+    horizon only decides when a window is first emitted to ``closed``, and it is
+    emitted anew when later rows change it. Every rewritten day also gets an
+    empty row, so that a day whose transactions have all moved is replaced too.
+    The returned result is every window's current total."""
     source = file_stream(spark, landing_dir, extract_text_schema("sales_transactions"), max_files_per_trigger)
     txn_dir, win_dir, closed_dir = f"{root}/transactions", f"{root}/windows", f"{root}/closed"
     log = CommitLog(spark, f"{root}/_log")
@@ -157,9 +169,9 @@ def stream_branch_hourly_sales(
             prev = read_or_none(s, f"{root}/_high")
             prev_high = prev.first()["high"] if prev is not None else None
             cand = _counted_rows(batch)
-            if prev_high is not None:
-                cand = cand.filter(F.col("event_time") >= zone_free(prev_high) - horizon)
             stored = read_or_none(s, txn_dir)
+            if stored is not None:
+                stored = stored.where("transaction_number is not null")
             keys = cand.select("transaction_number")
             if stored is not None:
                 old = stored.join(keys, "transaction_number", "left_semi")
@@ -180,6 +192,7 @@ def stream_branch_hourly_sales(
             high = batch.agg(F.max(pos_timestamp("st_transaction_date")).alias("high")).first()["high"]
             if prev_high is not None and (high is None or prev_high > high):
                 high = prev_high
+            txns = txns.unionByName(days, allowMissingColumns=True)
             txns.write.mode("overwrite").parquet(f"{stage}/transactions")
             s.createDataFrame([(high,)], "high timestamp_ntz").write.mode("overwrite").parquet(f"{stage}/high")
             log.record([], "staged", step)
@@ -188,25 +201,23 @@ def stream_branch_hourly_sales(
         days = staged.select("hour_day").distinct()
         windows = (
             s.read.parquet(txn_dir)
+            .where("transaction_number is not null")
             .join(days, "hour_day", "left_semi")
             .groupBy("branch_id", "window_start", "hour_day")
             .agg(F.count_if("is_sale").alias("transactions"), F.sum("net").alias("net_sales"))
         )
+        windows = windows.unionByName(days, allowMissingColumns=True)
         windows.write.mode("overwrite").parquet(f"{stage}/windows")
         write_overwrite(s.read.parquet(f"{stage}/windows"), win_dir, partition_by=["hour_day"], dynamic=True)
         high_df = s.read.parquet(f"{stage}/high")
         high_df.write.mode("overwrite").parquet(f"{root}/_high")
         high = high_df.first()["high"]
         if high is not None:
-            closed = s.read.parquet(win_dir).filter(
-                F.col("window_start") + F.expr("INTERVAL 1 HOUR") + horizon <= zone_free(high)
-            ).select(*HOURLY_COLUMNS)
+            passed = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + horizon <= zone_free(high)
+            closed = s.read.parquet(win_dir).where("branch_id is not null").filter(passed).select(*HOURLY_COLUMNS)
             prior = read_or_none(s, closed_dir)
             if prior is not None:
-                closed = closed.join(
-                    prior.filter(F.col("epoch") != epoch).select("branch_id", "window_start"),
-                    ["branch_id", "window_start"], "left_anti",
-                )
+                closed = _changed_windows(closed, prior.filter(F.col("epoch") != epoch))
             write_overwrite(closed.withColumn("epoch", F.lit(epoch)), closed_dir, partition_by=["epoch"], dynamic=True)
         log.record([], "done", step)
 
@@ -214,7 +225,7 @@ def stream_branch_hourly_sales(
     windows = read_or_none(spark, win_dir)
     if windows is None:
         return spark.createDataFrame([], "branch_id string, window_start timestamp_ntz, transactions bigint, net_sales double")
-    return windows.select(*HOURLY_COLUMNS)
+    return windows.where("branch_id is not null").select(*HOURLY_COLUMNS)
 
 
 # Report file ingestion
