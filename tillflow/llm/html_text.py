@@ -38,7 +38,7 @@ BOILERPLATE_WORDS = set(
 
 
 class Block(NamedTuple):
-    """A run of text: its containers' paths from the outside in, how many of them
+    """A run of text: its containers' paths from the whole page inwards, how many of them
     lie outside the first boilerplate element, and its characters inside links."""
 
     paths: tuple[str, ...]
@@ -60,7 +60,7 @@ class BlockReader(HTMLParser):
     def _flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            containers = [(path, bad) for tag, path, bad in self.open if tag not in INLINE]
+            containers = [("", False), *((path, bad) for tag, path, bad in self.open if tag not in INLINE)]
             clean = next((i for i, (_, bad) in enumerate(containers) if bad), len(containers))
             self.blocks.append(Block(tuple(p for p, _ in containers), clean, text, self.link_chars))
         self.parts, self.link_chars = [], 0
@@ -126,7 +126,7 @@ def container_scores(blocks: list[Block]) -> Counter:
         weight = len(b.text) - 2 * b.link_chars
         if b.clean < len(b.paths) or weight <= 0:
             continue
-        paragraph = bool(re.search(r"/(p|h[1-6]|li|pre|blockquote|td)(\.[^/]*)?$", b.paths[-1])) if b.paths else False
+        paragraph = re.search(r"/(p|h[1-6]|li|pre|blockquote|td)(\.[^/]*)?$", b.paths[-1])
         holders = b.paths[:-1] if paragraph else b.paths
         for path, share in zip(reversed(holders), (1.0, 0.5)):
             scores[path] += weight * share
