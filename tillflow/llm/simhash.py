@@ -82,7 +82,9 @@ def linked_fingerprints(fps: DataFrame, max_distance: int = 3) -> DataFrame:
     )
     a, b = balls.withColumnRenamed("fp", "a"), balls.withColumnRenamed("fp", "b")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
-    return a.join(b, (a.variant == b.variant) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
+    # The planner takes the balls for no larger than the fingerprints they come
+    # from, and would send them all to every task.
+    return a.join(b.hint("merge"), (a.variant == b.variant) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
