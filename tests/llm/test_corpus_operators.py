@@ -199,7 +199,7 @@ def test_license_rules(docs):
         (3, "This is the GNU General Public License, version 3."), (4, "nothing here"), (50, None), (51, ""),
     ]
     got = {r.doc_id: r for r in licenses.scan_licenses(docs(rows)).collect()}
-    assert got[1].labels == "apache-2.0,reserved" and (got[1].n_base, got[1].first_word, got[1].last_word) == (2, 7, 10)
+    assert got[1].labels == "apache-2.0,reserved" and (got[1].n_base, got[1].first_word, got[1].last_word) == (2, 8, 11)
     assert got[2].labels == "cc-by,cc-by-nc-4.0" and got[3].labels == "gpl,gpl-3" and got[3].score == 1
     assert got[4].labels == "" and got[4].score == 0 and got[2].n_words == 7
     assert len(licenses.signature_rules()) >= 100

@@ -9,7 +9,7 @@ re-parameterised question swaps each value for one other, chance hits don't.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,13 +23,13 @@ from tillflow.llm.vocabulary import Remembered
 from tillflow.operators.joins import broadcast_if_small
 
 WINDOW = 8
-UNITS = (
+UNITS = frozenset((
     "mm cm m km in inch inches ft foot feet yd yards mile miles mg g gram grams kg ton tons oz lb lbs ml l liter liters "
     "litre litres gallon gallons second seconds minute minutes hour hours day days week weeks month months year years "
     "percent dollar dollars euro euros cent cents degrees mph kmh kwh watt watts volt volts"
-).split()
+).split())
 _NUMBER = regex.compile(r"[+-]?[$€£]?\p{N}[\p{N}.,:/]*[%°€$£]?")
-_EDGES = regex.compile(r"^[^\p{L}\p{N}+$€£-]+|[^\p{L}\p{N}%°€$£]+$")
+_EDGES = "\"'()[]{}<>*#&!?.,;:|_~^/\\@=-`«»“”„‘’…¿¡"
 #: Flags in the lowest bits of a word's code; the other bits are a hash of the word.
 _IS_NUMBER, _IS_CAPITALISED, _IS_UNIT, _ENDS_SENTENCE, _FLAGS = 1, 2, 4, 8, 15
 _NUMBER_SLOT, _NAME_SLOT, _UNIT_SLOT = 16, 32, 48
@@ -37,27 +37,29 @@ _STEPS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(64)],
 
 
 def _core(word: str) -> str:
-    return _EDGES.sub("", word).lower() or word
+    return word.strip(_EDGES).lower() or word
 
 
 def _word_code(word: bytes) -> int:
     text = word.decode()
     core = _core(text)
-    plain = _EDGES.sub("", text)
     code = xxhash.xxh64_intdigest(core.encode()) & ~_FLAGS & ((1 << 63) - 1)
-    code |= _IS_NUMBER * bool(_NUMBER.fullmatch(core)) | _IS_UNIT * (core in UNITS)
-    return code | _IS_CAPITALISED * plain.istitle() | _ENDS_SENTENCE * (text[-1] in ".!?:")
+    if not core.isalpha() and _NUMBER.fullmatch(core):
+        code |= _IS_NUMBER
+    if core in UNITS:
+        code |= _IS_UNIT
+    return code | _IS_CAPITALISED * text.strip(_EDGES).istitle() | _ENDS_SENTENCE * (text[-1] in ".!?:")
 
 
-@lru_cache(maxsize=1)
-def _codes() -> Remembered:
-    return Remembered(_word_code, 1_000_000)
+def word_codes(remembered: int = 300_000) -> Remembered:
+    """Codes of the words met so far."""
+    return Remembered(_word_code, remembered)
 
 
-def template(words: list[bytes]) -> np.ndarray:
+def template(words: list[bytes], known: Remembered) -> np.ndarray:
     """A code for every word, equal for all numbers, all names (capitalised words
     inside a sentence) and all units behind a number."""
-    codes = np.fromiter(map(_codes().__getitem__, words), "i8", len(words))
+    codes = np.fromiter(map(known.__getitem__, words), "i8", len(words))
     number, before = (codes & _IS_NUMBER) > 0, np.zeros(len(words) + 1, "i8")
     before[0], before[1:] = _ENDS_SENTENCE, codes
     before = before[:-1]
@@ -85,7 +87,8 @@ def _telling(codes: np.ndarray, size: int = WINDOW) -> np.ndarray:
 def slot_consistency(doc: list[bytes], item: list[bytes], size: int = WINDOW) -> float:
     """Share of placeholder values, where the item's windows lie in the document,
     that follow one value-for-value exchange; 1 without placeholders."""
-    doc_codes, item_codes = template(doc), template(item)
+    known = word_codes()
+    doc_codes, item_codes = template(doc, known), template(item, known)
     at: dict[int, list[int]] = defaultdict(list)
     wanted = set(windows(item_codes, size).tolist())
     for i, h in enumerate(windows(doc_codes, size).tolist()):
@@ -107,20 +110,21 @@ def slot_consistency(doc: list[bytes], item: list[bytes], size: int = WINDOW) ->
     return best
 
 
-def _window_table(rows: DataFrame, telling_only: bool) -> DataFrame:
-    """``rows`` with an array of window hashes in place of their text."""
+def window_rows(rows: DataFrame, key: str, telling_only: bool = False) -> DataFrame:
+    """``(key, window)`` for every template window of the texts of ``rows``."""
 
-    @F.pandas_udf("array<long>")
-    def hashes(texts: pd.Series) -> pd.Series:
-        def of(text: bytes) -> np.ndarray:
-            codes = template(text.split())
-            found = windows(codes)
-            return found[_telling(codes)] if telling_only else found
+    def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = word_codes()
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part, found = batch.iloc[at : at + 500], []
+                for text in part.text:
+                    codes = template(text.split(), known)
+                    found.append(windows(codes)[_telling(codes)] if telling_only else windows(codes))
+                yield pd.DataFrame({key: np.repeat(part[key].to_numpy(), [*map(len, found)]), "window": np.concatenate(found)})
 
-        return texts.map(of)
-
-    others = [c for c in rows.columns if c != "text"]
-    return rows.select(*others, hashes(F.col("text").cast("binary")).alias("windows"))
+    texts = rows.select(F.col(key).cast("long"), F.col("text").cast("binary"))
+    return texts.mapInPandas(hashes, f"{key} long, window long")
 
 
 def contaminated_documents(
@@ -134,13 +138,12 @@ def contaminated_documents(
     be told from chance and are never found. Rows with a NULL id or text are not
     matched; repeated rows count once; clean documents are not returned."""
     items = benchmark.where("item_id is not null and text is not null").groupBy("item_id").agg(F.max("text").alias("text"))
-    wanted = _window_table(items, True).select("item_id", F.explode(F.array_distinct("windows")).alias("window"))
-    wanted = staged(wanted, "benchmark-windows")
+    wanted = staged(window_rows(items, "item_id", telling_only=True).distinct(), "benchmark-windows")
     sizes = wanted.groupBy("item_id").agg(F.count("*").alias("size"))
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    found = _window_table(texts, False).select("doc_id", F.explode("windows").alias("window"))
     shared = (
-        found.join(broadcast_if_small(wanted), "window")
+        window_rows(texts, "doc_id")
+        .join(broadcast_if_small(wanted), "window")
         .groupBy("doc_id", "item_id")
         .agg(F.count_distinct("window").alias("hits"))
         .join(sizes, "item_id")

@@ -34,7 +34,7 @@ class WordEncoder:
     No token spans ASCII white space, so the runs between it are looked up; a new
     run is split into words, and a new word goes through the tokenizer."""
 
-    def __init__(self, vocabulary_path: str, remembered: int = 500_000):
+    def __init__(self, vocabulary_path: str, remembered: int = 300_000):
         self.model = Tokenizer.from_file(vocabulary_path).model
         self.splitter = WordSplitter(vocabulary_path)
         self.words = Remembered(self._encode_word, remembered)
@@ -48,6 +48,11 @@ class WordEncoder:
     def _encode_run(self, run: bytes) -> bytes:
         return b"".join([self.words[w] for w in self.splitter.words(run.decode())])
 
+    def forget(self) -> None:
+        """Give the memory back to what the worker does next."""
+        self.words.clear()
+        self.runs.clear()
+
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.runs.__getitem__, text.split()))
 
@@ -72,6 +77,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: i
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
             yield out.astype({"doc_id": "Int64"})
+        encoder.forget()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     return texts.mapInPandas(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")

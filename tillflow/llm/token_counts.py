@@ -13,6 +13,7 @@ associatively, so those of a text are joined pairwise, as in a parallel scan.
 
 from __future__ import annotations
 
+import json
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -126,9 +127,10 @@ class TextCounter:
     """Token counts of whole texts. No token spans ASCII white space, so the
     transducer reads each distinct run between it once per worker."""
 
-    def __init__(self, vocabulary_path: str, chunk_bytes: int = 1 << 16, remembered: int = 500_000):
+    def __init__(self, vocabulary_path: str, chunk_bytes: int = 1 << 16, remembered: int = 300_000):
         self.splitter = WordSplitter(vocabulary_path)
-        model = self.splitter.spec["model"]
+        with open(vocabulary_path, encoding="utf-8") as f:
+            model = json.load(f)["model"]
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         self.transducer = TokenTransducer(merges, model["end_of_word_suffix"])
         self.words = Remembered(lambda w: 1 if w in self.splitter.special else self.transducer.count(w), remembered)

@@ -42,9 +42,9 @@ class WordSplitter:
 
     def __init__(self, vocabulary_path: str):
         with open(vocabulary_path, encoding="utf-8") as f:
-            self.spec = json.load(f)
-        self.pattern = regex.compile(self.spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.special = {t["content"]: t["id"] for t in self.spec["added_tokens"]}
+            spec = json.load(f)
+        self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.symbol = byte_symbols()
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
