@@ -51,11 +51,13 @@ def best_paths(messages: DataFrame) -> DataFrame:
     jumps = [staged(start, "replies")]
     most = jumps[0].count()
     while 2 ** (len(jumps) - 1) <= most and not jumps[-1].where("up is not null").isEmpty():
-        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
+        # Messages that have reached their root are kept as they are.
+        a, b = jumps[-1].where("up is not null").alias("a"), jumps[-1].alias("b")
         further = a.join(b, F.col("a.tree").eqNullSafe(F.col("b.tree")) & (F.col("a.up") == F.col("b.id")), "left")
-        jumps.append(staged(further.select(
+        further = further.select(
             "a.tree", "a.id", F.col("b.up").alias("up"), (F.col("a.total") + F.coalesce("b.total", F.lit(0.0))).alias("total")
-        ), "replies"))
+        )
+        jumps.append(staged(jumps[-1].where("up is null").union(further), "replies"))
     parents = jumps[0].select("tree", F.col("up").alias("id")).where("id is not null").distinct()
     rooted = jumps[-1].where("up is null").alias("a")
     leaves = rooted.join(
