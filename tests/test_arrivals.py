@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from conftest import data_dir, rows_of_spark
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import pos_timestamp
 from tillflow.operators.joins import broadcast_if_small
-from tillflow.plans import batches, compare, facts, headers
-from tillflow.sources.extracts import read_extract, scan_delimited
+from tillflow.plans import analytics, batches, compare, facts, headers
+from tillflow.sources.extracts import EXTRACT_FIELDS, land_extracts, read_extract, scan_delimited
 from tillflow.streaming import jobs
 
 
@@ -98,3 +99,27 @@ def test_gap_alerts_are_the_longest_runs(spark):
             runs.append([r.store_code, r.date, r.date, 1])
     got = {(r.store_code, r.first_date, r.last_date, r.days) for r in compare.store_sales_gap_alerts(spark, base).collect()}
     assert got == {tuple(r) for r in runs if r[3] >= 2}
+
+
+def test_facts_from_text_files_in_two_batch_folders(spark, fresh_dir):
+    source, folders = data_dir("sf0.001"), [f"{fresh_dir}/first", f"{fresh_dir}/second"]
+    for folder in folders:
+        os.mkdir(folder)
+    for table, fields in EXTRACT_FIELDS.items():
+        rows = read_extract(spark, source, table).toPandas()
+        for n, (name, part) in enumerate(rows.groupby("source_file")):
+            lines = ["|".join(fields), *part[fields].agg("|".join, axis=1)]
+            copies = [(folders[n % 2], name)]
+            if table == "sales_transaction_details" and n == 0:
+                copies.append((folders[1], name.replace("data_source_", "data_source_9")))  # the same lines sent again
+            for folder, file in copies:
+                with open(f"{folder}/{file}", "w", encoding="utf-8") as f:
+                    f.write("\n".join(lines) + "\n")
+    land_extracts(spark, folders, f"{fresh_dir}/landed")
+    landed = facts.sales_detail_fact(spark, f"{fresh_dir}/landed")
+    assert rows_of_spark(landed) == rows_of_spark(facts.sales_detail_fact(spark, source))
+
+
+def test_daily_sales_shuffle_only_the_columns_they_need(spark):
+    plan = analytics.branch_daily_sales(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "st_net_price" in plan and "st_cashier_id" not in plan.split("Relation")[0]

@@ -140,7 +140,7 @@ def orphan_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def transaction_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per transaction: header net price against detail lines and payments."""
-    hdr = latest_headers(spark, base_dir).select(
+    hdr = latest_headers(spark, base_dir, ["st_net_price"]).select(
         "transaction_number", F.col("st_net_price").alias("__h"),
         F.lit(None).cast("double").alias("__d"), F.lit(0).alias("__dl"), F.lit(None).cast("double").alias("__p"),
     )
@@ -163,7 +163,7 @@ def transaction_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions per sales day and days between sale and receipt."""
-    h = latest_headers(spark, base_dir)
+    h = latest_headers(spark, base_dir, ["st_transaction_date", "st_receiveon"])
     return h.groupBy(
         F.col("st_transaction_date").alias("transaction_date"),
         F.datediff("st_receiveon", "st_transaction_date").cast("long").alias("lag_days"),
@@ -173,9 +173,15 @@ def late_arrival_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 # Sales
 
 
+#: Header columns that each summary reads.
+BRANCH_SALES_COLUMNS = ["st_branch_id", "st_transaction_date", "st_flag_return", "st_net_price", "st_total_discount"]
+VISIT_COLUMNS = ["st_customer_id", "st_branch_id", "st_transaction_date", "st_flag_return", "st_net_price"]
+WEEKLY_COLUMNS = ["st_transaction_date", "st_transaction_year", "st_transaction_week", "st_flag_return", "st_net_price"]
+
+
 def branch_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Net sales, transactions, returns and discounts per branch and sales day."""
-    return branch_daily_sales_of(latest_headers(spark, base_dir))
+    return branch_daily_sales_of(latest_headers(spark, base_dir, BRANCH_SALES_COLUMNS))
 
 
 def branch_daily_sales_of(headers: DataFrame) -> DataFrame:
@@ -219,7 +225,7 @@ def order_type_mix_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hourly_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transactions and net sales per branch and hour of day."""
-    h = latest_headers(spark, base_dir)
+    h = latest_headers(spark, base_dir, ["st_branch_id", "st_trans_time", "st_flag_return", "st_net_price"])
     return h.groupBy(
         padded_branch(F.col("st_branch_id")).alias("branch_id"),
         F.substring("st_trans_time", 1, 2).cast("long").alias("hour"),
@@ -256,7 +262,7 @@ def discount_usage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_visit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits, branches, first and last visit and spend per member customer."""
-    h = latest_headers(spark, base_dir).filter((F.col("st_customer_id") != "") & (F.col("st_flag_return") == 0))
+    h = latest_headers(spark, base_dir, VISIT_COLUMNS).filter((F.col("st_customer_id") != "") & (F.col("st_flag_return") == 0))
     return h.groupBy("st_customer_id").agg(
         F.count(F.lit(1)).alias("visits"),
         F.count_distinct("st_branch_id").alias("branches"),
@@ -310,7 +316,7 @@ def _pair_counts(basket: DataFrame) -> DataFrame:
 
 def weekly_chain_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chain-wide net sales and transactions per Monday-first calendar week."""
-    h = latest_headers(spark, base_dir)
+    h = latest_headers(spark, base_dir, WEEKLY_COLUMNS)
     return h.groupBy("st_transaction_year", "st_transaction_week").agg(
         F.count_if(F.col("st_flag_return") == 0).alias("transactions"),
         F.sum("st_net_price").alias("net_sales"),
@@ -340,7 +346,7 @@ def approx_distinct_customers_daily(spark: SparkSession, base_dir: str, lg_confi
 
 def approx_basket_value_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile transaction value per branch."""
-    h = latest_headers(spark, base_dir).filter(F.col("st_flag_return") == 0)
+    h = latest_headers(spark, base_dir, ["st_branch_id", "st_flag_return", "st_net_price"]).filter(F.col("st_flag_return") == 0)
     g = h.groupBy(padded_branch(F.col("st_branch_id")).alias("branch_id")).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.percentile_approx("st_net_price", [0.5, 0.9, 0.99], accuracy).alias("__q"),

@@ -105,11 +105,13 @@ def diff_ticket_lines_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 def return_chains(spark: SparkSession, base_dir: str) -> DataFrame:
     """Follow return links from each return back to the original sale.
 
-    One join per link level over the still-open chains only; each level's
-    open chains are checkpointed to cut lineage. A chain stops at a
+    One join per link level over the still-open chains only; the links, and each
+    level's open chains, are checkpointed to cut lineage. A chain stops at a
     non-return, at a number without a header, at a blank link, or when a
     transaction repeats (the repeated number is its root)."""
-    h = latest_headers(spark, base_dir)
+    h = latest_headers(spark, base_dir, ["st_flag_return", "st_trans_num_return"]).select(
+        "transaction_number", "st_flag_return", "st_trans_num_return"
+    ).checkpoint()
     links = h.select(
         F.col("transaction_number").alias("__k"),
         (F.col("st_flag_return") == 1).alias("__ret"),

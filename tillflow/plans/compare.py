@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.columns import strip
 from tillflow.operators.joins import broadcast_if_small
 from tillflow.plans import pos, reports
-from tillflow.plans.analytics import branch_daily_sales_of, padded_branch
+from tillflow.plans.analytics import BRANCH_SALES_COLUMNS, branch_daily_sales_of, padded_branch
 from tillflow.plans.headers import latest_headers
 from tillflow.sources.extracts import read_extract
 
@@ -43,7 +43,7 @@ def store_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pos_store_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """POS net sales per store code and sales day; unknown branches left out."""
-    daily = branch_daily_sales_of(latest_headers(spark, base_dir))
+    daily = branch_daily_sales_of(latest_headers(spark, base_dir, BRANCH_SALES_COLUMNS))
     j = daily.join(store_codes(spark, base_dir), "branch_id", "inner")
     return j.groupBy("store_code", F.col("sales_date").alias("date")).agg(F.sum("net_sales").alias("pos_net_sales"))
 
@@ -129,7 +129,7 @@ def order_type_report_vs_pos(spark: SparkSession, base_dir: str) -> DataFrame:
 
     micros = pos.load_type_micros(spark, base_dir)
     types = micros.groupBy("transaction_number").agg(F.min(F.nullif("dtype", F.lit(""))).alias("__t"))
-    h = latest_headers(spark, base_dir).select(
+    h = latest_headers(spark, base_dir, ["st_branch_id", "st_transaction_date", "st_net_price"]).select(
         "transaction_number", padded_branch(F.col("st_branch_id")).alias("branch_id"),
         "st_transaction_date", "st_net_price",
     )

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ from tillflow.functions.columns import batch_date, day_of_transaction
 from tillflow.plans.pos import SALES_HEADER_COLUMNS, type_sales_transactions
 from tillflow.session import checkpoint_root
 from tillflow.sources.extracts import read_extract
+from tillflow.sources.sinks import write_overwrite
 
 KEYED_HEADER_COLUMNS = SALES_HEADER_COLUMNS + ["batch_date"]
 
@@ -43,22 +44,26 @@ def typed_header_batches(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_headers_of(rows: DataFrame) -> DataFrame:
-    """One row per transaction number: the maximum under ``WINNER_ORDER``."""
-    rest = [c for c in KEYED_HEADER_COLUMNS if c not in WINNER_ORDER and c != "transaction_number"]
+def latest_headers_of(rows: DataFrame, columns: Sequence[str] = KEYED_HEADER_COLUMNS) -> DataFrame:
+    """One row per transaction number: the maximum under ``WINNER_ORDER``.
+
+    Only that order and ``columns`` are shuffled; rows equal in the order are told
+    apart by the other ``columns``. The transaction number always comes first."""
+    columns = [c for c in columns if c != "transaction_number"]
+    rest = [c for c in columns if c not in WINNER_ORDER]
     packed = F.struct(*[F.col(c) for c in WINNER_ORDER + rest]).alias("__w")
     best = rows.groupBy("transaction_number").agg(F.max(packed).alias("__w"))
-    return best.select("transaction_number", *[F.col(f"__w.{c}").alias(c) for c in KEYED_HEADER_COLUMNS[1:]])
+    return best.select("transaction_number", *[F.col(f"__w.{c}").alias(c) for c in columns])
 
 
-def latest_headers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyed header table computed in one pass over every batch."""
-    return latest_headers_of(typed_header_batches(read_extract(spark, base_dir, "sales_transactions")))
+def latest_headers(spark: SparkSession, base_dir: str, columns: Sequence[str] = KEYED_HEADER_COLUMNS) -> DataFrame:
+    """The keyed header table, or those ``columns`` of it, in one pass over every batch."""
+    return latest_headers_of(typed_header_batches(read_extract(spark, base_dir, "sales_transactions")), columns)
 
 
 # Version of the stored state layout; state written under another version is
 # never resumed.
-STATE_VERSION = "s4"
+STATE_VERSION = "s5"
 
 
 def state_dir(spark: SparkSession, job: str, base_dir: str) -> str:
@@ -165,13 +170,7 @@ def merge_header_step(spark: SparkSession, rows: DataFrame, root: str, step_id:
             new = new.withColumn("txn_day", day_of_transaction("transaction_number"))
         new.write.mode("overwrite").parquet(stage_path)
         log.record(batches, "staged", step_id)
-    (
-        spark.read.parquet(stage_path)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("txn_day")
-        .parquet(data_dir)
-    )
+    write_overwrite(spark.read.parquet(stage_path), data_dir, partition_by=["txn_day"], dynamic=True)
     log.record(batches, "done", step_id)
 
 

@@ -15,12 +15,13 @@ Both return every field as text, exactly as written: blanks stay ``''``.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import REPLACEMENT_CHAR
+from tillflow.sources.sinks import write_overwrite
 
 # Field names of each POS extract, in file order.
 EXTRACT_FIELDS: dict[str, list[str]] = {
@@ -80,6 +81,14 @@ EXTRACT_FIELDS: dict[str, list[str]] = {
     "transaction_type_time": ["date", "timetrans", "transaction_number", "type_trans"],
 }
 
+# What the files of an extract are called, where not like its table.
+EXTRACT_FILES = {
+    "branches": "BranchesSap",
+    "payment_types": "Payment_Types",
+    "transaction_type_micros": "Transaction_Type_Micros",
+    "transaction_type_time": "Transaction_Type_Time",
+}
+
 # Extracts that grow with every batch; the three masters are read whole.
 GROWING_EXTRACTS = (
     "sales_transactions", "sales_transaction_details", "daily_table", "daily_order",
@@ -184,10 +193,10 @@ def _regex_quote(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in sep)
 
 
-def union_extract_dirs(spark: SparkSession, dirs: Iterable[str], table: str) -> DataFrame:
-    """One extract read from several batch directories."""
-    frames = [read_extract(spark, d, table) for d in dirs]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def land_extracts(spark: SparkSession, text_dirs: Sequence[str], base_dir: str) -> None:
+    """Land the text files of one or more batch folders as the tables under
+    ``base_dir`` that every loader and fact reads, replacing those there."""
+    for table, fields in EXTRACT_FIELDS.items():
+        files = f"{BATCH_PREFIX}*_{EXTRACT_FILES.get(table, table)}_[0-9]*"
+        rows = scan_delimited(spark, list(text_dirs), fields, path_glob=files)
+        write_overwrite(rows, table_path(base_dir, table))

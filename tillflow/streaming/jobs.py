@@ -164,7 +164,7 @@ def stream_branch_hourly_sales(
         step = f"epoch-{epoch}"
         if step in log.steps("done"):
             return
-        stage = f"{root}/_stage/{step}"
+        stage = f"{root}/_stage"
         if step not in log.steps("staged"):
             prev = read_or_none(s, f"{root}/_high")
             prev_high = prev.first()["high"] if prev is not None else None
