@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from tillflow.plans import analytics, analytics_sql, headers
+from tillflow.plans import analytics, analytics_sql, headers, management, members
 
 CASES = {
     "upsert_latest_headers": (headers.latest_headers, analytics_sql.UPSERT_LATEST_HEADERS_SQL),
@@ -13,6 +13,8 @@ CASES = {
     "hourly_transactions": (analytics.hourly_transactions, analytics_sql.HOURLY_TRANSACTIONS_SQL),
     "weekly_chain_sales": (analytics.weekly_chain_sales, analytics_sql.WEEKLY_CHAIN_SALES_SQL),
     "customer_visit_summary": (analytics.customer_visit_summary, analytics_sql.CUSTOMER_VISIT_SUMMARY_SQL),
+    "member_retention_cohorts": (members.member_retention_cohorts, analytics_sql.MEMBER_RETENTION_COHORTS_SQL),
+    "sales_restatements": (management.sales_restatements, analytics_sql.SALES_RESTATEMENTS_SQL),
     "late_arrival_profile": (analytics.late_arrival_profile, analytics_sql.LATE_ARRIVAL_PROFILE_SQL),
     "item_daily_sales": (analytics.item_daily_sales, analytics_sql.ITEM_DAILY_SALES_SQL),
     "payment_mix_daily": (analytics.payment_mix_daily, analytics_sql.PAYMENT_MIX_DAILY_SQL),

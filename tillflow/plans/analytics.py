@@ -27,7 +27,7 @@ def padded_branch(c: Column) -> Column:
     return F.when(F.length(s) >= 3, s).otherwise(F.lpad(s, 3, "0"))
 
 
-def _distinct_details(spark: SparkSession, base_dir: str) -> DataFrame:
+def distinct_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return pos.type_sales_details(distinct_records(read_extract(spark, base_dir, "sales_transaction_details")))
 
 
@@ -144,7 +144,7 @@ def transaction_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
         "transaction_number", F.col("st_net_price").alias("__h"),
         F.lit(None).cast("double").alias("__d"), F.lit(0).alias("__dl"), F.lit(None).cast("double").alias("__p"),
     )
-    det = _distinct_details(spark, base_dir).select(
+    det = distinct_details(spark, base_dir).select(
         "transaction_number", F.lit(None).cast("double").alias("__h"),
         F.col("stdetail_net_price").alias("__d"), F.lit(1).alias("__dl"), F.lit(None).cast("double").alias("__p"),
     )
@@ -198,7 +198,7 @@ def branch_daily_sales_of(headers: DataFrame) -> DataFrame:
 
 def item_daily_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quantity, lines and net sales per item and sales day."""
-    d = _distinct_details(spark, base_dir).withColumn("sales_day", day_of_transaction("transaction_number"))
+    d = distinct_details(spark, base_dir).withColumn("sales_day", day_of_transaction("transaction_number"))
     return d.filter(F.col("sales_day").isNotNull()).groupBy("plu", "sales_day").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("stdetail_qty").alias("quantity"),
@@ -240,7 +240,7 @@ def top_items_per_branch(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
 
     Quantities are summed per (branch, item) first, so the ranking window sees
     at most one row per item of a branch, however hot the branch is."""
-    d = _distinct_details(spark, base_dir).filter(F.col("plu") != "")
+    d = distinct_details(spark, base_dir).filter(F.col("plu") != "")
     q = d.groupBy(F.substring("transaction_number", 1, 3).alias("branch_id"), "plu").agg(
         F.sum("stdetail_qty").alias("quantity")
     )
@@ -260,10 +260,15 @@ def discount_usage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def member_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales, not returns, of member customers: one row per transaction."""
+    h = latest_headers(spark, base_dir, VISIT_COLUMNS)
+    return h.filter((F.col("st_customer_id") != "") & (F.col("st_flag_return") == 0))
+
+
 def customer_visit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits, branches, first and last visit and spend per member customer."""
-    h = latest_headers(spark, base_dir, VISIT_COLUMNS).filter((F.col("st_customer_id") != "") & (F.col("st_flag_return") == 0))
-    return h.groupBy("st_customer_id").agg(
+    return member_visits(spark, base_dir).groupBy("st_customer_id").agg(
         F.count(F.lit(1)).alias("visits"),
         F.count_distinct("st_branch_id").alias("branches"),
         F.min("st_transaction_date").alias("first_visit"),
@@ -283,14 +288,14 @@ def basket_pairs(spark: SparkSession, base_dir: str, k: int = 100, probe_items:
     items; with a long-tailed catalogue this keeps the pairs formed per basket
     far below the square of its size. Pair counts are partially aggregated
     before the shuffle and only the top ``k`` reach the final sort."""
-    d = _distinct_details(spark, base_dir).filter((F.col("stdetail_qty") > 0) & (F.col("plu") != ""))
+    d = distinct_details(spark, base_dir).filter((F.col("stdetail_qty") > 0) & (F.col("plu") != ""))
     basket = d.select("transaction_number", "plu").distinct()
     freq = basket.groupBy("plu").agg(F.count(F.lit(1)).alias("baskets"))
     probe = freq.orderBy(F.col("baskets").desc(), "plu").limit(probe_items).select("plu")
     # The floor is a scalar subquery of the same plan, so the basket shuffle
     # is shared with the main query rather than recomputed by a second job.
     floor = (
-        _pair_counts(basket.join(F.broadcast(probe), "plu"))
+        pair_counts(basket.join(F.broadcast(probe), "plu"))
         .orderBy(F.col("transactions").desc())
         .limit(k)
         .agg(F.when(F.count(F.lit(1)) >= k, F.min("transactions")).otherwise(F.lit(1)).alias("floor"))
@@ -299,13 +304,13 @@ def basket_pairs(spark: SparkSession, base_dir: str, k: int = 100, probe_items:
     kept = freq.filter(F.col("baskets") >= floor).select("plu")
     # The kept items are joined without a hint: AQE broadcasts them when the
     # measured side is small and shuffles otherwise.
-    counts = _pair_counts(basket.join(kept, "plu")).filter(F.col("transactions") >= floor)
+    counts = pair_counts(basket.join(kept, "plu")).filter(F.col("transactions") >= floor)
     top = counts.orderBy(F.col("transactions").desc(), "plu_a", "plu_b").limit(k)
     w = Window.orderBy(F.col("transactions").desc(), "plu_a", "plu_b")
     return top.select(F.row_number().over(w).cast("long").alias("rank"), "plu_a", "plu_b", "transactions")
 
 
-def _pair_counts(basket: DataFrame) -> DataFrame:
+def pair_counts(basket: DataFrame) -> DataFrame:
     """Baskets holding each unordered PLU pair (plu_a < plu_b)."""
     a, b = basket.alias("a"), basket.alias("b")
     pairs = a.join(b, (F.col("a.transaction_number") == F.col("b.transaction_number")) & (F.col("a.plu") < F.col("b.plu")))

@@ -24,15 +24,20 @@ HEADER_REST = (
     "st_trans_date_return, st_trans_num_return, st_trans_time, st_store_type"
 )
 
-LATEST_CTE = f"""
+HEADER_BATCHES_CTE = f"""
 hb AS ({HEADER_SELECT}, CAST(strptime(substr(source_file, 13, 8), '%Y%m%d') AS DATE) AS batch_date
-        FROM sales_transactions),
+        FROM sales_transactions)"""
+
+WINNER_FIRST = ", ".join(
+    c.strip() + " DESC" for c in f"batch_date, st_receiveon, st_net_price, st_total_paid, {HEADER_REST}".split(",")
+)
+
+LATEST_CTE = f"""{HEADER_BATCHES_CTE},
 latest AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY transaction_number
-      ORDER BY batch_date DESC, st_receiveon DESC, st_net_price DESC, st_total_paid DESC,
-               {", ".join(c.strip() + " DESC" for c in HEADER_REST.split(","))}) AS rn
+      ORDER BY {WINNER_FIRST}) AS rn
     FROM hb) WHERE rn = 1
 )"""
 
@@ -82,6 +87,41 @@ SELECT st_customer_id, count(*) AS visits, count(DISTINCT st_branch_id) AS branc
 FROM latest WHERE st_customer_id <> '' AND st_flag_return = 0 GROUP BY 1
 """
 
+MEMBER_RETENTION_COHORTS_SQL = f"""
+WITH {LATEST_CTE},
+v AS (SELECT st_customer_id AS c, CAST(date_trunc('week', st_transaction_date) AS DATE) AS week, st_net_price AS p
+      FROM latest WHERE st_customer_id <> '' AND st_flag_return = 0),
+m AS (SELECT c, min(week) AS cohort_week FROM v GROUP BY 1),
+n AS (SELECT cohort_week, count(*) AS members FROM m GROUP BY 1),
+grid AS (SELECT cohort_week, members, unnest(range(0, (SELECT max(week) FROM v) - cohort_week + 1, 7)) // 7 AS weeks_after
+         FROM n)
+SELECT g.cohort_week, g.weeks_after, g.members, count(DISTINCT v.c) AS active_members, count(v.c) AS visits,
+       coalesce(sum(v.p), 0) AS net_spend, count(DISTINCT v.c) / g.members AS retention
+FROM grid g LEFT JOIN (v JOIN m USING (c)) ON m.cohort_week = g.cohort_week AND v.week = g.cohort_week + CAST(7 * g.weeks_after AS INT)
+GROUP BY 1, 2, 3
+"""
+
+# The keyed table as it stood after every batch, rebuilt from scratch for each.
+SALES_RESTATEMENTS_SQL = f"""
+WITH {HEADER_BATCHES_CTE},
+d AS (SELECT DISTINCT batch_date AS after FROM hb),
+held AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY after, transaction_number ORDER BY {WINNER_FIRST}) AS rn
+  FROM d JOIN hb ON batch_date <= after) WHERE rn = 1),
+f AS (SELECT {padded('st_branch_id')} AS branch_id, st_transaction_date AS sales_date, after,
+             count(*) FILTER (WHERE st_flag_return = 0) AS t, round(sum(st_net_price), 2) AS s
+      FROM held GROUP BY 1, 2, 3),
+g AS (SELECT p.*, d.after, coalesce(t, 0) AS t, coalesce(s, 0) AS s
+      FROM (SELECT branch_id, sales_date, min(after) AS born FROM f GROUP BY 1, 2) p
+      JOIN d ON d.after >= born LEFT JOIN f USING (branch_id, sales_date, after)),
+c AS (SELECT *, lag(t) OVER w AS t0, lag(s) OVER w AS s0 FROM g
+      WINDOW w AS (PARTITION BY branch_id, sales_date ORDER BY after))
+SELECT branch_id, sales_date, after AS batch_date, row_number() OVER w - 1 AS revision, t AS transactions,
+       s AS net_sales, s - lag(s) OVER w AS net_change
+FROM c WHERE t0 IS NULL OR t <> t0 OR s <> s0
+WINDOW w AS (PARTITION BY branch_id, sales_date ORDER BY after)
+"""
+
 LATE_ARRIVAL_PROFILE_SQL = f"""
 WITH {LATEST_CTE}
 SELECT st_transaction_date AS transaction_date, CAST(st_receiveon - st_transaction_date AS BIGINT) AS lag_days,

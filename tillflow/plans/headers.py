@@ -44,16 +44,18 @@ def typed_header_batches(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_headers_of(rows: DataFrame, columns: Sequence[str] = KEYED_HEADER_COLUMNS) -> DataFrame:
-    """One row per transaction number: the maximum under ``WINNER_ORDER``.
+def latest_headers_of(
+    rows: DataFrame, columns: Sequence[str] = KEYED_HEADER_COLUMNS, keys: Sequence[str] = ("transaction_number",)
+) -> DataFrame:
+    """One row per transaction number (or other ``keys``): the maximum under ``WINNER_ORDER``.
 
     Only that order and ``columns`` are shuffled; rows equal in the order are told
-    apart by the other ``columns``. The transaction number always comes first."""
-    columns = [c for c in columns if c != "transaction_number"]
+    apart by the other ``columns``. The keys always come first."""
+    columns = [c for c in columns if c not in keys]
     rest = [c for c in columns if c not in WINNER_ORDER]
     packed = F.struct(*[F.col(c) for c in WINNER_ORDER + rest]).alias("__w")
-    best = rows.groupBy("transaction_number").agg(F.max(packed).alias("__w"))
-    return best.select("transaction_number", *[F.col(f"__w.{c}").alias(c) for c in columns])
+    best = rows.groupBy(*keys).agg(F.max(packed).alias("__w"))
+    return best.select(*keys, *[F.col(f"__w.{c}").alias(c) for c in columns])
 
 
 def latest_headers(spark: SparkSession, base_dir: str, columns: Sequence[str] = KEYED_HEADER_COLUMNS) -> DataFrame:

@@ -41,6 +41,8 @@ def reference_sql() -> dict[str, str]:
         "hourly_transactions": analytics_sql.HOURLY_TRANSACTIONS_SQL,
         "weekly_chain_sales": analytics_sql.WEEKLY_CHAIN_SALES_SQL,
         "customer_visit_summary": analytics_sql.CUSTOMER_VISIT_SUMMARY_SQL,
+        "member_retention_cohorts": analytics_sql.MEMBER_RETENTION_COHORTS_SQL,
+        "sales_restatements": analytics_sql.SALES_RESTATEMENTS_SQL,
         "late_arrival_profile": analytics_sql.LATE_ARRIVAL_PROFILE_SQL,
         "item_daily_sales": analytics_sql.ITEM_DAILY_SALES_SQL,
         "payment_mix_daily": analytics_sql.PAYMENT_MIX_DAILY_SQL,

@@ -224,7 +224,7 @@ def snake_case(header: str) -> str:
     return STORE_DIRECTORY_RENAMES.get(header) or re.sub(r"[^0-9a-z]+", "_", header.lower()).strip("_")
 
 
-def report_store_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+def report_store_directory(spark: SparkSession, base_dir: str, *, keep_source: bool = False) -> DataFrame:
     """Monthly store directory: a quoted CSV read by header name, 37 columns.
 
     Each file is parsed quote-aware (fields may hold commas, quotes and line
@@ -236,11 +236,12 @@ def report_store_directory(spark: SparkSession, base_dir: str) -> DataFrame:
         & file_name_of("path").contains(f"{STORE_DIRECTORY_MARK} & list store")
         & F.col("path").endswith(".csv")
     )
-    parsed = files.select("path", parse_quoted_csv(F.col("content")).alias("__recs"))
+    parsed = files.select("path", "modified", "generation", parse_quoted_csv(F.col("content")).alias("__recs"))
     recs = parsed.select(
+        "path", "modified", "generation",
         F.col("__recs")[0].alias("__header"),
-        F.posexplode(F.col("__recs")).alias("__i", "__rec"),
-    ).filter(F.col("__i") > 0)
+        F.posexplode(F.col("__recs")).alias("line_no", "__rec"),
+    ).filter(F.col("line_no") > 0)
 
     def field(header: str) -> Column:
         pos = F.array_position(F.col("__header"), F.lit(header))
@@ -250,4 +251,4 @@ def report_store_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     opening = optional_date(field("Opening Date"))
     cols = [field(h).alias(names[h]) for h in STORE_DIRECTORY_HEADERS if h != "Opening Date"]
     cal = calendar_parts(opening, "opening_date_", ("year", "month", "day", "dayname", "weeks"))
-    return recs.select(*cols, opening.alias("opening_date"), *cal)
+    return recs.select(*cols, opening.alias("opening_date"), *cal, *(SOURCE if keep_source else ()))
