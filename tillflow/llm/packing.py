@@ -9,6 +9,7 @@ its tasks as it has tasks, so it stays small however many documents there are.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -43,7 +44,7 @@ class WordEncoder:
     def _encode_word(self, word: str) -> bytes:
         special = self.splitter.special.get(word)
         ids = [t.id for t in self.model.tokenize(word)] if special is None else [special]
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _encode_run(self, run: bytes) -> bytes:
         return b"".join([self.words[w] for w in self.splitter.words(run.decode())])

@@ -45,7 +45,7 @@ class WordSplitter:
             spec = json.load(f)
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.symbol = byte_symbols()
+        self.symbols = str.maketrans({chr(b): symbol for b, symbol in enumerate(byte_symbols())})
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
     def _plain_words(self, text: str) -> list[str]:
@@ -53,12 +53,12 @@ class WordSplitter:
         if not text.isascii():
             # Letters are lower-cased one by one, without the final form of sigma.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        symbol = self.symbol
-        return ["".join([symbol[b] for b in w.encode()]) for w in self.pattern.findall(text.lower())]
+        symbols = self.symbols
+        return [w.encode().decode("latin-1").translate(symbols) for w in self.pattern.findall(text.lower())]
 
     def words(self, text: str) -> list[str]:
         """The words of ``text``; special tokens written out in it stand as they are."""
-        if not any(s in text for s in self.special):
+        if not self.special_pattern.search(text):
             return self._plain_words(text)
         out: list[str] = []
         for part in self.special_pattern.split(text):
