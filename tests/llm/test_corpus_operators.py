@@ -160,25 +160,28 @@ def test_reparameterised_questions_are_found(docs, spark):
 
 def test_scores_follow_the_smoothed_counts(docs):
     rows = [(i, " ".join(WORDS[(i * j) % 7] for j in range(9))) for i in range(60)] + [(100, "never seen words"), *ODD]
+    # Most of these words are rare, and each is a context all the same.
+    rows += [(200 + i, prose(i % 25, 80)) for i in range(50)]
     got = language_model.score_texts(docs(rows), block_bytes=2000).collect()
     held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 7 == 2
-    texts = [(i, [*(t or "").lower().split(), "\n"]) for i, t in rows]
-    single, pairs = Counter(), defaultdict(Counter)
+    texts = [(i, ["\n", *(t or "").lower().split(), "\n"]) for i, t in rows]
+    single, behind = Counter(), defaultdict(Counter)
     for i, t in texts:
         if not held(i):
-            single.update(t)
-            for a, b in zip(["\n", *t], t):
-                pairs[a][b] += 1
+            single.update(t[1:])
+            for at in range(1, len(t)):
+                for start in range(max(0, at - 2), at):
+                    behind[tuple(t[start:at])][t[at]] += 1
     n, v = sum(single.values()), len(single)
-    root = lambda w: (single[w] - 0.75) / n if single[w] else 0.75 * v / n
 
-    def behind(a, b):
-        if single[a] < n / 1000:
-            return root(b)
-        total, kinds = sum(pairs[a].values()), len(pairs[a])
-        return ((pairs[a][b] - 0.75 if pairs[a][b] else 0) + 0.75 * kinds * root(b)) / total if total else root(b)
+    def chance(context, word):
+        if not context:
+            return (single[word] - 0.75 if single[word] else 0.75 * v) / n
+        shorter, seen = chance(context[1:], word), behind.get(context)
+        return (max(seen[word] - 0.75, 0) + 0.75 * len(seen) * shorter) / sum(seen.values()) if seen else shorter
 
-    want = sorted((str(i), len(t), round(sum(math.log10(behind(a, b)) for a, b in zip(["\n", *t], t)), 6)) for i, t in texts)
+    score = lambda t: sum(math.log10(chance(tuple(t[max(0, at - 2) : at]), t[at])) for at in range(1, len(t)))
+    want = sorted((str(i), len(t) - 1, round(score(t), 6)) for i, t in texts)
     assert sorted((str(r.doc_id), r.n_tokens, round(r.score, 6)) for r in got) == want
 
 

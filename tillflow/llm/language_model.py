@@ -1,36 +1,39 @@
 """Text log-probabilities from a weighted backoff automaton.
 
-The states are the contexts of a smoothed n-gram model: the root, and every word
-that makes up at least a thousandth of the training text. A state has an arc for
-each word seen behind it and a failure arc to the root for all others; words that
-training lacks share one arc. A text is read once, from left to right, adding up
-the weights on its way.
+The states are the contexts of a smoothed n-gram model: the root, and every run of
+one or two words seen in training. A state has an arc for each word seen behind it,
+which leads to the state of the longer run, and a failure arc to the state without
+its first word; words that training lacks share one arc. A text is read once, from
+left to right, adding up the weights on its way.
 
 The automaton grows with the corpus, so it is never held in one place. Documents
-are dealt into blocks, each block asks for the arcs that its texts can take, and
-gets just these, weighted by the counts of all training texts.
+are dealt into blocks. Each block asks for the arcs that its texts can take, and
+gets just these, weighted by the counts of all training texts. Arcs are known by
+64-bit hashes of their words and travel in packed, sorted runs.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.staging import read_table, staged
+from tillflow.llm.vocabulary import Remembered
 
-#: Share of the training words from which on a word is a state; so there are at
-#: most as many states as the inverse.
-STATE_SHARE = 1e-3
+#: Words of the longest arc with its state.
+ORDER = 3
 DISCOUNT = 0.75
 #: The word that ends each text, and stands before its first one.
 END = b"\n"
-ROOT = -1
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 10 << 20
+#: Least number of ranges that the hashes of each length are split into.
+RANGES = 64
+PACKED = "block long, range long, arcs binary, n binary"
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
@@ -42,82 +45,144 @@ def words_of(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, n)`` over the training rows of ``texts``."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            seen = Counter()
-            for text in batch.text:
-                seen.update(words_of(text))
-            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-
-    partial = texts.where("not held_out").select("text").mapInPandas(count, "word binary, n long")
-    return partial.groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def arcs_of_block(block: pd.DataFrame, states: dict[bytes, int]) -> pd.DataFrame:
-    """``(block, state, word, n)``: the arcs that a block's texts can take, with
-    their counts in its training texts."""
-    taken: dict[int, Counter] = {ROOT: Counter()} | {s: Counter() for s in states.values()}
-    for held_out, text in zip(block.held_out, block.text):
-        words = words_of(text)
-        pairs = [(states[h], w) for h, w in zip([END, *words], words) if h in states]
-        if held_out:
-            taken[ROOT].update(dict.fromkeys(words, 0))
-            for s, w in pairs:
-                taken[s][w] += 0
-        else:
-            taken[ROOT].update(words)
-            for s, w in pairs:
-                taken[s][w] += 1
-    rows = {
-        "state": np.repeat(list(taken), [len(c) for c in taken.values()]),
-        "word": [w for c in taken.values() for w in c],
-        "n": [n for c in taken.values() for n in c.values()],
-    }
-    return pd.DataFrame({"block": block.block.iloc[0], **rows})
-
-
-def score_block(
-    block: pd.DataFrame, arcs: pd.DataFrame, states: dict[bytes, int], sizes: dict[int, tuple[int, int]]
-) -> pd.DataFrame:
-    """Read a block's texts along ``arcs``; ``sizes`` has the words counted behind
-    each state and how many distinct ones."""
-    tokens, kinds = sizes.get(ROOT, (0, 0))
-    root = arcs[arcs.state == ROOT]
-    seen = dict(zip(root.word, root.n))
+class Arcs(NamedTuple):
+    """The different arcs of one length in a block, in order of their hashes."""
+
+    hashes: np.ndarray
+    #: How often the block's training texts take each arc.
+    n: np.ndarray
+    #: A place in the block where each arc is taken.
+    place: np.ndarray
+    #: The arc taken at each place; no arc of this length is where ``valid`` is false.
+    at: np.ndarray
+    valid: np.ndarray
+
+
+def _joined(state: np.ndarray, word: np.ndarray) -> np.ndarray:
+    mixed = state * np.uint64(0x9E3779B97F4A7C15) + word
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def arcs_of_block(block: pd.DataFrame) -> tuple[list[Arcs], np.ndarray]:
+    """The arcs of each length from 1 to ``ORDER``, and the words of each text.
+
+    Places are the words of all texts one after the other, behind one ``END``."""
+    known = Remembered(xxhash.xxh64_intdigest, 300_000)
+    texts = [np.fromiter(map(known.__getitem__, words), "u8", len(words)) for words in map(words_of, block.text)]
+    sizes = np.fromiter(map(len, texts), "i8", len(texts))
+    words = np.concatenate([np.array([known[END]], "u8"), *texts])
+    del texts
+    trained = np.r_[False, np.repeat(~block.held_out.to_numpy(bool), sizes)]
+    in_text = np.r_[-1, np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)]
+    out, hashes = [], words
+    for length in range(1, ORDER + 1):
+        valid = in_text >= length - 2
+        if length > 1:
+            # A text's first words have no more before them than its start.
+            hashes = np.where(valid, _joined(np.roll(hashes, 1), words), np.uint64(0))
+        distinct, place, at = np.unique(hashes, return_index=True, return_inverse=True)
+        n = np.bincount(at[trained & valid], minlength=len(distinct))
+        out.append(Arcs(distinct, n, place.astype("i4"), at.astype("i4"), valid))
+    return out, sizes
+
+
+def _pack_counts(n: np.ndarray) -> bytes:
+    return n.astype(np.min_scalar_type(int(n.max(initial=0)))).tobytes()
+
+
+def _unpack_counts(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // size}").astype("i8")
+
+
+def _pack_hashes(hashes: np.ndarray) -> bytes:
+    """The first bytes of all hashes, then the second ones, and so on: the high
+    bytes of sorted hashes hardly change, and so compress."""
+    return hashes.astype("<u8").view("u1").reshape(-1, 8).T.tobytes()
+
+
+def _unpack_hashes(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, "u1").reshape(8, -1).T).view("<u8").ravel()
+
+
+def packed_runs(block: int, arcs: list[tuple[np.ndarray, np.ndarray]], ranges: int) -> pd.DataFrame:
+    """``PACKED`` rows of the hashes and counts of each length, split by range."""
+    rows = []
+    for k, (hashes, n) in enumerate(arcs):
+        edges = [int(e) for e in np.searchsorted(hashes, np.arange(1, ranges, dtype="u8") * np.uint64((1 << 64) // ranges))]
+        for r, (a, b) in enumerate(zip([0, *edges], [*edges, len(hashes)])):
+            if a < b:
+                rows.append((block, k * ranges + r, _pack_hashes(hashes[a:b]), _pack_counts(n[a:b])))
+    return pd.DataFrame(rows, columns=["block", "range", "arcs", "n"])
+
+
+def add_up(runs: pd.DataFrame) -> pd.DataFrame:
+    """Answers each block's run of a range with the counts of all blocks.
+
+    ``first`` marks the arcs that no earlier run counts, so that each seen arc is
+    marked once; ``total`` and ``kinds`` are the run's own counts and marks."""
+    hashes = [_unpack_hashes(a) for a in runs.arcs]
+    sizes = [len(h) for h in hashes]
+    own = np.concatenate([_unpack_counts(n, size) for n, size in zip(runs.n, sizes)])
+    distinct, at = np.unique(np.concatenate(hashes), return_inverse=True)
+    total = np.bincount(at, own, len(distinct)).astype("i8")[at]
+    seen, first = np.flatnonzero(own), np.zeros(len(own), "i8")
+    first[seen[np.unique(at[seen], return_index=True)[1]]] = 1
+    ends = np.cumsum(sizes)[:-1]
+    return pd.DataFrame({
+        "block": runs.block, "range": runs.range, "size": sizes,
+        "n": [_pack_counts(n) for n in np.split(total, ends)],
+        "first": [_pack_counts(f) for f in np.split(first, ends)],
+        "total": [n.sum() for n in np.split(own, ends)], "kinds": [f.sum() for f in np.split(first, ends)],
+    })
+
+
+ANSWERS = "block long, range long, size long, n binary, first binary, total long, kinds long"
+
+
+def _answered(answers: pd.DataFrame, column: str, arcs: list[Arcs]) -> list[np.ndarray]:
+    """The values of ``column`` for the arcs of each length."""
+    answers = answers.sort_values("range")
+    values = np.concatenate([_unpack_counts(v, size) for v, size in zip(answers[column], answers["size"])])
+    return np.split(values, np.cumsum([len(a.hashes) for a in arcs])[:-1])
+
+
+def followers_of_block(block: pd.DataFrame, counts: pd.DataFrame, ranges: int) -> pd.DataFrame:
+    """``PACKED`` rows with the number of arcs first seen here behind each state."""
+    arcs, _ = arcs_of_block(block)
+    first = _answered(counts, "first", arcs)
+    states = []
+    for shorter, longer, new in zip(arcs, arcs[1:], first[1:]):
+        state = shorter.at[longer.place - 1]
+        states.append((shorter.hashes, np.bincount(state, new, len(shorter.hashes)).astype("i8")))
+    return packed_runs(block.block.iloc[0], states, ranges)
+
+
+def score_block(block: pd.DataFrame, answers: pd.DataFrame, tokens: int, kinds: int) -> pd.DataFrame:
+    """Read a block's texts along their arcs; ``tokens`` and ``kinds`` are the words
+    counted in training and how many distinct ones."""
+    arcs, sizes = arcs_of_block(block)
+    n = _answered(answers[~answers.followers], "n", arcs)
+    followers = _answered(answers[answers.followers], "n", arcs[:-1])
+    counts = n[0][arcs[0].at]
     # Without training texts there is one unknown word, and nothing else.
-    unknown = np.log10(DISCOUNT * kinds / tokens) if tokens else 0.0
-    from_root = {w: np.log10((n - DISCOUNT) / tokens) if n else unknown for w, n in seen.items()}
-    automaton: dict[bytes, tuple[dict[bytes, float], float]] = {}
-    by_state = dict(list(arcs[(arcs.state != ROOT) & (arcs.n > 0)].groupby("state")))
-    for word, state in states.items():
-        total, followers = sizes.get(state, (0, 0))
-        if not total:
-            continue
-        failure, own = DISCOUNT * followers / total, by_state.get(state)
-        weights = {}
-        if own is not None:
-            below = 10 ** np.array([from_root[w] for w in own.word])
-            weights = dict(zip(own.word, np.log10((own.n.to_numpy() - DISCOUNT) / total + failure * below)))
-        automaton[word] = weights, np.log10(failure)
-
-    def read(text: bytes) -> tuple[int, int, float, float]:
-        words, at_root, score = words_of(text), ({}, 0.0), 0.0
-        arcs_here, failure = automaton.get(END, at_root)
-        for word in words:
-            weight = arcs_here.get(word)
-            score += failure + from_root[word] if weight is None else weight
-            arcs_here, failure = automaton.get(word, at_root)
-        counts = np.fromiter(map(seen.__getitem__, words), "f8", len(words))
-        base = np.log10((counts + 1) / (tokens + kinds + 1)).sum()
-        return len(words), int((counts > 0).sum()), float(base), float(score)
-
-    out = pd.DataFrame([read(t) for t in block.text], columns=["n_tokens", "n_known", "base_score", "score"])
-    out.insert(0, "doc_id", block.doc_id.astype("Int64").to_numpy())
-    out.insert(1, "held_out", block.held_out.to_numpy())
-    return out
+    weight = np.where(counts > 0, counts - DISCOUNT, DISCOUNT * kinds) / tokens if tokens else np.ones(len(counts))
+    for k in range(1, ORDER):
+        state = np.roll(arcs[k - 1].at, 1)
+        total = n[k - 1][state]
+        known = arcs[k].valid & (total > 0)
+        own = np.maximum(n[k][arcs[k].at] - DISCOUNT, 0)
+        weight = np.where(known, (own + DISCOUNT * followers[k - 1][state] * weight) / np.maximum(total, 1), weight)
+    starts = np.cumsum(sizes) - sizes
+    counts = counts[1:]
+    return pd.DataFrame({
+        "doc_id": block.doc_id.astype("Int64").to_numpy(),
+        "held_out": block.held_out.to_numpy(),
+        "n_tokens": sizes,
+        "n_known": np.add.reduceat((counts > 0).astype("i8"), starts),
+        "base_score": np.add.reduceat(np.log10((counts + 1) / (tokens + kinds + 1)), starts),
+        "score": np.add.reduceat(np.log10(weight[1:]), starts),
+    })
 
 
 def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -133,26 +198,28 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     )
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text") + 64), F.lit(0))).first()[0]
     blocks = max(1, -(-size // block_bytes))
+    # As many ranges as blocks keep a range of all blocks as small as a block.
+    ranges = max(RANGES, blocks)
     # The text's own hash spreads rows without an id, or with a repeated one.
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
 
-    words = staged(word_counts(texts), "words")
-    tokens = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = words.where(F.col("n") >= STATE_SHARE * tokens).orderBy("word").collect()
-    states = {bytes(r.word): i for i, r in enumerate(frequent)}
+    def asked(block: pd.DataFrame) -> pd.DataFrame:
+        return packed_runs(block.block.iloc[0], [(a.hashes, a.n) for a in arcs_of_block(block)[0]], ranges)
 
-    asked = dealt.groupBy("block").applyInPandas(
-        lambda block: arcs_of_block(block, states), "block long, state int, word binary, n long"
-    )
-    asked = staged(asked, "asked-arcs")
-    arcs = staged(asked.groupBy("state", "word").agg(F.sum("n").alias("n")).where("n > 0"), "arcs")
-    per_state = arcs.groupBy("state").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).collect()
-    sizes = {r.state: (r.total, r.kinds) for r in per_state}
-    given = asked.select("block", "state", "word").join(arcs, ["state", "word"], "left").select(
-        "block", "state", "word", F.coalesce("n", F.lit(0)).alias("n")
+    def answers(runs: DataFrame, name: str) -> DataFrame:
+        return staged(runs.groupBy("range").applyInPandas(add_up, ANSWERS), name)
+
+    counts = answers(dealt.groupBy("block").applyInPandas(asked, PACKED), "arc-counts")
+    words = counts.where(F.col("range") < ranges).agg(F.sum("total").alias("tokens"), F.sum("kinds").alias("kinds")).first()
+    tokens, kinds = words.tokens or 0, words.kinds or 0
+    behind = dealt.groupBy("block").cogroup(counts.select("block", "range", "size", "first").groupBy("block")).applyInPandas(
+        lambda block, counts: followers_of_block(block, counts, ranges), PACKED
     )
+    given = counts.withColumn("followers", F.lit(False)).unionByName(
+        answers(behind, "followers").withColumn("followers", F.lit(True))
+    ).select("block", "range", "size", "n", "followers")
     return dealt.groupBy("block").cogroup(given.groupBy("block")).applyInPandas(
-        lambda block, arcs: score_block(block, arcs, states, sizes),
+        lambda block, answers: score_block(block, answers, tokens, kinds),
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
     ).withColumn("train_tokens", F.lit(tokens).cast("long"))
 
