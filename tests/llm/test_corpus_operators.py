@@ -112,6 +112,13 @@ def test_main_text_leaves_out_boilerplate(spark):
     assert got[9].text == "Alone here" and got[10].text == got[11].text == "" and got[1].n_chars == len(got[1].text)
 
 
+@pytest.mark.parametrize("outer", ["article", "div class=story"])
+def test_main_text_keeps_all_parts_of_an_article(outer):
+    page = f"<body><div>Menu</div><{outer}><h1>Head</h1><div class=lead>The lead.</div><div class=body><p>{prose(1)}<p>{prose(2)}</div></{outer.split()[0]}>"
+    path = html_text.main_container(html_text.blocks_of(page))
+    assert html_text.main_text(page, path).split("\n\n") == ["Head", "The lead.", prose(1), prose(2)]
+
+
 def test_packing_is_whole_gapless_and_tight(docs, spark):
     rows = [(i, prose(i, 5 + 7 * (i % 90))) for i in range(300)] + ODD
     pieces = packing.token_pieces(docs(rows), packing.default_vocabulary(), 256, 1)

@@ -1,8 +1,9 @@
 """Main text of web pages by the layout that a host's pages agree on.
 
-Every page scores its containers by the running text in them. The scores are
-votes for generalised paths (tags and classes, without digits), summed per host;
-each page is then read again and gives the text under its host's winning path.
+Every page votes for the smallest container that holds nearly all of its running
+text. Votes are for generalised paths (tags and classes, without digits), counted
+per host; each page is then read again and gives the text under its host's winning
+path.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ BOILERPLATE_WORDS = set(
     "reply replies respond share sharing social related recommended newsletter subscribe signup login search pagination pager "
     "widget toolbar copyright disclaimer".split()
 )
+#: Share of a page's running text that its main container holds at least.
+NEARLY_ALL = 0.95
 
 
 class Block(NamedTuple):
@@ -118,20 +121,26 @@ def blocks_of(html: str) -> list[Block]:
     return reader.blocks
 
 
-def container_scores(blocks: list[Block]) -> Counter:
-    """Share of the page's running text that each container holds directly or, at
-    half weight, one level deeper; text in boilerplate or links doesn't count."""
-    scores: Counter = Counter()
+def main_container(blocks: list[Block]) -> str | None:
+    """The smallest container with nearly all of the page's running text and its
+    headline; text in boilerplate or links doesn't count. An article element is not
+    split, so that a long body doesn't part from its lead."""
+    held: Counter = Counter()
+    headlines: list[tuple[str, ...]] = []
     for b in blocks:
         weight = len(b.text) - 2 * b.link_chars
         if b.clean < len(b.paths) or weight <= 0:
             continue
         paragraph = re.search(r"/(p|h[1-6]|li|pre|blockquote|td)(\.[^/]*)?$", b.paths[-1])
         holders = b.paths[:-1] if paragraph else b.paths
-        for path, share in zip(reversed(holders), (1.0, 0.5)):
-            scores[path] += weight * share
-    total = sum(scores.values())
-    return Counter({p: s / total for p, s in scores.items()})
+        article = next((i for i, p in enumerate(holders) if re.search(r"/article(\.[^/]*)?$", p)), len(holders))
+        holders = holders[: article + 1]
+        held.update(dict.fromkeys(holders, weight))
+        if re.search(r"/h1(\.[^/]*)?$", b.paths[-1]):
+            headlines.append(holders)
+    enough = [p for p, n in held.items() if n >= NEARLY_ALL * held[""] and all(p in h for h in headlines)]
+    # A container's path begins with those around it, so the innermost one is the longest.
+    return max(enough, key=lambda p: (len(p), p), default=None)
 
 
 def main_text(html: str, path: str | None) -> str:
@@ -139,8 +148,7 @@ def main_text(html: str, path: str | None) -> str:
     that lacks the path is read by its own best container."""
     blocks = blocks_of(html)
     if not any(path in b.paths for b in blocks):
-        own = container_scores(blocks)
-        path = min(own, key=lambda p: (-own[p], p)) if own else None
+        path = main_container(blocks)
     kept = [b.text for b in blocks if path in b.paths and b.clean >= len(b.paths)]
     return "\n\n".join(kept)
 
@@ -158,12 +166,13 @@ def host_paths(pages: DataFrame) -> DataFrame:
         for batch in batches:
             total: Counter = Counter()
             for host, html in zip(batch.host, batch.html):
-                total.update({(host, p): s for p, s in container_scores(blocks_of(html)).items()})
+                path = main_container(blocks_of(html))
+                if path is not None:
+                    total[host, path] += 1
             yield pd.DataFrame([(*k, v) for k, v in total.items()], columns=["host", "path", "votes"])
 
-    cast = pages.select("host", "html").mapInPandas(votes, "host string, path string, votes double")
-    # Rounded, so that the order in which votes are added can't decide a tie.
-    sums = cast.groupBy("host", "path").agg(F.round(F.sum("votes"), 6).alias("votes"))
+    cast = pages.select("host", "html").mapInPandas(votes, "host string, path string, votes long")
+    sums = cast.groupBy("host", "path").agg(F.sum("votes").alias("votes"))
     return sums.groupBy("host").agg(F.min_by("path", F.struct(-F.col("votes"), "path")).alias("path"))
 
 
