@@ -119,6 +119,15 @@ def test_main_text_keeps_all_parts_of_an_article(outer):
     assert html_text.main_text(page, path).split("\n\n") == ["Head", "The lead.", prose(1), prose(2)]
 
 
+@pytest.mark.parametrize("wrapper", ["layout has-sidebar", "no-sidebar", "widget-container"])
+def test_a_page_wrapper_is_no_boilerplate(wrapper):
+    # Made-up pages; the comments are longer than the article.
+    comments = f"<div class=comments><p>{prose(3, 200)}</div>"
+    for headline in ("<h1>Head</h1>", ""):
+        page = f"<body><div class='{wrapper}'>{headline}<p>{prose(1)}</p>{comments}</div><div class=sidebar>Aside</div>"
+        assert html_text.main_text(page, None).split("\n\n") == ["Head"] * bool(headline) + [prose(1)]
+
+
 def test_packing_is_whole_gapless_and_tight(docs, spark):
     rows = [(i, prose(i, 5 + 7 * (i % 90))) for i in range(300)] + ODD
     pieces = packing.token_pieces(docs(rows), packing.default_vocabulary(), 256, 1)

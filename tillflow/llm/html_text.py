@@ -25,7 +25,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set(
     "a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
-#: Elements without main text, by tag, by ARIA role, and by a word in class or id.
+#: Elements without main text, by tag, by ARIA role, and by a word in class or id; the
+#: last not if the element is the page's own wrapper.
 BOILERPLATE_TAGS = set(
     "head script style noscript template nav header footer aside form button select textarea menu dialog iframe svg object".split()
 )
@@ -38,6 +39,7 @@ BOILERPLATE_WORDS = set(
 )
 #: Share of a page's running text that its main container holds at least.
 NEARLY_ALL = 0.95
+SURE = -1
 
 
 class Block(NamedTuple):
@@ -55,17 +57,21 @@ class BlockReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []
+        #: Tag, path and boilerplate mark: 0 for none, ``SURE`` by tag or role, else the
+        #: element's own number, by a word.
+        self.open: list[tuple[str, str, int]] = []
         self.blocks: list[Block] = []
+        self.marks: list[tuple[int, ...]] = []
+        self.elements = 0
         self.parts: list[str] = []
         self.link_chars = 0
 
     def _flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            containers = [("", False), *((path, bad) for tag, path, bad in self.open if tag not in INLINE)]
-            clean = next((i for i, (_, bad) in enumerate(containers) if bad), len(containers))
-            self.blocks.append(Block(tuple(p for p, _ in containers), clean, text, self.link_chars))
+            containers = [("", 0), *((path, mark) for tag, path, mark in self.open if tag not in INLINE)]
+            self.blocks.append(Block(tuple(p for p, _ in containers), len(containers), text, self.link_chars))
+            self.marks.append(tuple(m for _, m in containers))
         self.parts, self.link_chars = [], 0
 
     def _close(self, tag: str) -> None:
@@ -89,10 +95,11 @@ class BlockReader(HTMLParser):
         given = {k: v or "" for k, v in attrs}
         words = set(re.split(r"[^a-z]+", f"{given.get('class', '')} {given.get('id', '')}".lower()))
         bad = tag in BOILERPLATE_TAGS or given.get("role", "").lower() in BOILERPLATE_ROLES or "hidden" in given
-        bad = bad or tag not in ("html", "body", "main", "article", *INLINE) and not words.isdisjoint(BOILERPLATE_WORDS)
+        doubtful = tag not in ("html", "body", "main", "article", *INLINE) and not words.isdisjoint(BOILERPLATE_WORDS)
+        self.elements += 1
         classes = sorted({re.sub(r"\d+", "", c) for c in given.get("class", "").lower().split()} - {""})
         outer = next((path for t, path, _ in reversed(self.open) if t not in INLINE), "")
-        self.open.append((tag, outer if tag in INLINE else f"{outer}/{'.'.join([tag, *classes])}", bad))
+        self.open.append((tag, outer if tag in INLINE else f"{outer}/{'.'.join([tag, *classes])}", SURE if bad else self.elements * doubtful))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -118,7 +125,29 @@ def blocks_of(html: str) -> list[Block]:
     reader.feed(html)
     reader.close()
     reader._flush()
-    return reader.blocks
+    wrappers = page_wrappers(reader.blocks, reader.marks)
+    return [
+        b._replace(clean=next((i for i, m in enumerate(marks) if m and m not in wrappers), len(marks)))
+        for b, marks in zip(reader.blocks, reader.marks)
+    ]
+
+
+def page_wrappers(blocks: list[Block], marks: list[tuple[int, ...]]) -> set[int]:
+    """Elements that only a word marks as boilerplate, but that hold most of the page's
+    running text and its headline; without a headline, nearly all of the text."""
+    held: Counter = Counter()
+    headlines: list[tuple[int, ...]] = []
+    total = 0
+    for b, around in zip(blocks, marks):
+        weight = len(b.text) - 2 * b.link_chars
+        if SURE in around or weight <= 0:
+            continue
+        total += weight
+        held.update(dict.fromkeys(filter(None, around), weight))
+        if re.search(r"/h1(\.[^/]*)?$", b.paths[-1]):
+            headlines.append(around)
+    share = 0.5 if headlines else NEARLY_ALL
+    return {m for m, n in held.items() if n > share * total and all(m in around for around in headlines)}
 
 
 def main_container(blocks: list[Block]) -> str | None:
