@@ -221,7 +221,16 @@ def test_license_rules(docs):
     assert got[1].labels == "apache-2.0,reserved" and (got[1].n_base, got[1].first_word, got[1].last_word) == (2, 8, 11)
     assert got[2].labels == "cc-by,cc-by-nc-4.0" and got[3].labels == "gpl,gpl-3" and got[3].score == 1
     assert got[4].labels == "" and got[4].score == 0 and got[2].n_words == 7
-    assert len(licenses.signature_rules()) >= 100
+    assert len(licenses.signature_rules()) >= 200
+
+
+def test_license_versions_joined_to_the_name(docs):
+    forms = {
+        "GPLv2": "gpl-2", "GPL3": "gpl-3", "gpl-v3": "gpl-3", "LGPLv2.1": "lgpl-2.1", "lgpl3": "lgpl-3", "AGPL3": "agpl-3", "MPL2": "mpl-2.0",
+        "MPLv1.1": "mpl-1.1", "Apache License v2.0": "apache-2.0", "Open Software License 3.0": "osl-3.0", "Vim license": "vim",
+    }
+    got = licenses.scan_licenses(docs([(i, f"Under {name}, see below.") for i, name in enumerate(forms)])).collect()
+    assert {r.doc_id: r.labels for r in got} == dict(enumerate(forms.values()))
 
 
 def test_token_counts_equal_the_library(docs):

@@ -1,7 +1,7 @@
 """License statements in texts, by ordered signature rules.
 
-A rule is a pattern over lower-case words, with a keyword that must be in the
-text before the pattern is tried. Where detections overlap, the one that lies
+A rule is a pattern over lower-case words, with a keyword that must begin a word of
+the text before the pattern is tried. Where detections overlap, the one that lies
 within another gives way; of equal ones the earlier rule stays.
 """
 
@@ -21,37 +21,39 @@ _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MENTIONS = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 _LICENSE = "licen[cs]e"
-_VERSION = "(?: version| v)?"
+_VERSION = "(?: version | v ?| )"
+#: Behind an abbreviation, also without a space: GPLv2, LGPL3.
+_JOINED = "(?: version | ?v ?| ?)"
 #: (label, keyword, pattern with {v} for a version, versions, confidence). Words
 #: are separated by one space; versions are written 2.0 and read as "2 0" or "2".
 FAMILIES = [
-    ("gpl-{v}", "public", f"(?:gnu )?general public {_LICENSE}{_VERSION} {{v}}(?: or(?: any)? later)?", "1 2 3", 1.0),
-    ("gpl-{v}", "gpl", f"(?:gnu )?gpl{_VERSION} ?{{v}}(?: or later| only)?", "1 2 3", 0.9),
-    ("lgpl-{v}", "lesser", f"(?:gnu )?lesser general public {_LICENSE}{_VERSION} {{v}}", "2.1 3", 1.0),
-    ("lgpl-{v}", "library", f"(?:gnu )?library general public {_LICENSE}{_VERSION} {{v}}", "2", 1.0),
-    ("lgpl-{v}", "lgpl", f"(?:gnu )?lgpl{_VERSION} ?{{v}}(?: or later| only)?", "2 2.1 3", 0.9),
-    ("agpl-{v}", "affero", f"(?:gnu )?affero general public {_LICENSE}{_VERSION} {{v}}", "1 3", 1.0),
-    ("agpl-{v}", "agpl", f"(?:gnu )?agpl{_VERSION} ?{{v}}(?: or later| only)?", "1 3", 0.9),
-    ("gfdl-{v}", "documentation", f"(?:gnu )?free documentation {_LICENSE}{_VERSION} {{v}}", "1.1 1.2 1.3", 1.0),
-    ("apache-{v}", "apache", f"apache(?: software)? {_LICENSE}{_VERSION} {{v}}", "1.0 1.1 2.0", 1.0),
+    ("gpl-{v}", "public", f"(?:gnu )?general public {_LICENSE}{_VERSION}{{v}}(?: or(?: any)? later)?", "1 2 3", 1.0),
+    ("gpl-{v}", "gpl", f"(?:gnu )?gpl{_JOINED}{{v}}(?: or later| only)?", "1 2 3", 0.9),
+    ("lgpl-{v}", "lesser", f"(?:gnu )?lesser general public {_LICENSE}{_VERSION}{{v}}", "2.1 3", 1.0),
+    ("lgpl-{v}", "library", f"(?:gnu )?library general public {_LICENSE}{_VERSION}{{v}}", "2", 1.0),
+    ("lgpl-{v}", "lgpl", f"(?:gnu )?lgpl{_JOINED}{{v}}(?: or later| only)?", "2 2.1 3", 0.9),
+    ("agpl-{v}", "affero", f"(?:gnu )?affero general public {_LICENSE}{_VERSION}{{v}}", "1 3", 1.0),
+    ("agpl-{v}", "agpl", f"(?:gnu )?agpl{_JOINED}{{v}}(?: or later| only)?", "1 3", 0.9),
+    ("gfdl-{v}", "documentation", f"(?:gnu )?free documentation {_LICENSE}{_VERSION}{{v}}", "1.1 1.2 1.3", 1.0),
+    ("apache-{v}", "apache", f"apache(?: software)? {_LICENSE}{_VERSION}{{v}}", "1.0 1.1 2.0", 1.0),
     ("apache-{v}", "apache", "apache {v}", "1.0 1.1 2.0", 0.8),
-    ("mpl-{v}", "mozilla", f"mozilla public {_LICENSE}{_VERSION} {{v}}", "1.0 1.1 2.0", 1.0),
-    ("mpl-{v}", "mpl", f"mpl{_VERSION} ?{{v}}", "1.0 1.1 2.0", 0.8),
-    ("epl-{v}", "eclipse", f"eclipse public {_LICENSE}{_VERSION} {{v}}", "1.0 2.0", 1.0),
-    ("cddl-{v}", "distribution", f"common development and distribution {_LICENSE}{_VERSION} {{v}}", "1.0 1.1", 1.0),
-    ("eupl-{v}", "european", f"european union public {_LICENSE}{_VERSION} {{v}}", "1.0 1.1 1.2", 1.0),
-    ("artistic-{v}", "artistic", f"artistic {_LICENSE}{_VERSION} {{v}}", "1.0 2.0", 1.0),
+    ("mpl-{v}", "mozilla", f"mozilla public {_LICENSE}{_VERSION}{{v}}", "1.0 1.1 2.0", 1.0),
+    ("mpl-{v}", "mpl", f"mpl{_JOINED}{{v}}", "1.0 1.1 2.0", 0.8),
+    ("epl-{v}", "eclipse", f"eclipse public {_LICENSE}{_VERSION}{{v}}", "1.0 2.0", 1.0),
+    ("cddl-{v}", "distribution", f"common development and distribution {_LICENSE}{_VERSION}{{v}}", "1.0 1.1", 1.0),
+    ("eupl-{v}", "european", f"european union public {_LICENSE}{_VERSION}{{v}}", "1.0 1.1 1.2", 1.0),
+    ("artistic-{v}", "artistic", f"artistic {_LICENSE}{_VERSION}{{v}}", "1.0 2.0", 1.0),
     ("bsd-{v}-clause", "bsd", f"bsd {{v}} clause(?: {_LICENSE})?", "0 2 3 4", 1.0),
     ("bsd-{v}-clause", "bsd", f"{{v}} clause bsd(?: {_LICENSE})?", "0 2 3 4", 1.0),
-    ("psf-{v}", "python", f"python(?: software foundation)? {_LICENSE}{_VERSION} {{v}}", "2", 1.0),
-    ("ofl-{v}", "font", f"(?:sil )?open font {_LICENSE}{_VERSION} {{v}}", "1.0 1.1", 1.0),
-    ("boost-{v}", "boost", f"boost software {_LICENSE}{_VERSION} {{v}}", "1.0", 1.0),
+    ("psf-{v}", "python", f"python(?: software foundation)? {_LICENSE}{_VERSION}{{v}}", "2", 1.0),
+    ("ofl-{v}", "font", f"(?:sil )?open font {_LICENSE}{_VERSION}{{v}}", "1.0 1.1", 1.0),
+    ("boost-{v}", "boost", f"boost software {_LICENSE}{_VERSION}{{v}}", "1.0", 1.0),
     ("cc0-{v}", "cc0", "cc0(?: universal)? {v}", "1.0", 1.0),
     ("gpl", "public", f"(?:gnu )?general public {_LICENSE}", "", 0.8),
     ("lgpl", "lesser", f"(?:gnu )?lesser general public {_LICENSE}", "", 0.8),
     ("agpl", "affero", f"(?:gnu )?affero general public {_LICENSE}", "", 0.8),
     ("mit", "mit", f"(?:the )?mit {_LICENSE}", "", 1.0),
-    ("mit", "merchantability", "the software is provided as is without warranty of any kind express or implied", "", 0.9),
+    ("mit", "warranty", "the software is provided as is without warranty of any kind express or implied", "", 0.9),
     ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy", "", 1.0),
     ("isc", "isc", f"isc {_LICENSE}", "", 1.0),
     ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose", "", 1.0),
@@ -66,6 +68,61 @@ FAMILIES = [
     ("proprietary", "permission", "(?:may not|must not|not to) be (?:reproduced|copied|distributed)[a-z ]{0,80}permission", "", 0.8),
     ("reserved", "reserved", "(?:copyright [a-z0-9 ]{0,60})?all rights reserved", "", 0.7),
 ]
+#: (label, keyword, name before the word "license", versions); each also counts without a version.
+NAMED = [
+    ("osl", "software", "open software", "1.0 1.1 2.0 2.1 3.0"),
+    ("afl", "academic", "academic free", "1.1 1.2 2.0 2.1 3.0"),
+    ("ecl", "educational", "educational community", "1.0 2.0"),
+    ("cpl", "common", "common public", "1.0"),
+    ("cpal", "common", "common public attribution", "1.0"),
+    ("ipl", "ibm", "ibm public", "1.0"),
+    ("spl", "sun", "sun public", "1.0"),
+    ("npl", "netscape", "netscape public", "1.0 1.1"),
+    ("qpl", "public", "q public", "1.0"),
+    ("rpl", "reciprocal", "reciprocal public", "1.1 1.5"),
+    ("ms-pl", "microsoft", "microsoft public", ""),
+    ("ms-rl", "microsoft", "microsoft reciprocal", ""),
+    ("apsl", "apple", "apple public source", "1.0 1.1 1.2 2.0"),
+    ("sspl", "server", "server side public", "1"),
+    ("busl", "business", "business source", "1.0 1.1"),
+    ("elastic", "elastic", "elastic", "2.0"),
+    ("cecill", "cecill", "cecill(?: free software)?", "1.0 1.1 2.0 2.1"),
+    ("lppl", "latex", "latex project public", "1.0 1.1 1.2 1.3"),
+    ("zpl", "zope", "zope public", "1.1 2.0 2.1"),
+    ("php", "php", "php", "3.0 3.01"),
+    ("zend", "zend", "zend(?: engine)?", "2.0"),
+    ("upl", "universal", "universal permissive", "1.0"),
+    ("ncsa", "illinois", "university of illinois(?: ncsa)? open source", ""),
+    ("ncsa", "ncsa", "ncsa open source", ""),
+    ("postgresql", "postgresql", "postgresql", ""),
+    ("openssl", "openssl", "openssl", ""),
+    ("openldap", "openldap", "openldap public", "2.7 2.8"),
+    ("x11", "x11", "x11", ""),
+    ("w3c", "w3c", "w3c software(?: notice and)?", ""),
+    ("vim", "vim", "vim", ""),
+    ("ruby", "ruby", "ruby", ""),
+    ("tcl", "tcl", "tcl tk", ""),
+    ("libpng", "libpng", "libpng", "2.0"),
+    ("curl", "curl", "curl", ""),
+    ("icu", "icu", "icu", ""),
+    ("unicode", "unicode", "unicode", "3.0"),
+    ("sleepycat", "sleepycat", "sleepycat", ""),
+    ("beerware", "beer", "beer ?ware", "42"),
+    ("blueoak", "blue", "blue oak model", "1.0.0"),
+    ("mulan-psl", "mulan", "mulan permissive software", "1 2"),
+    ("odbl", "database", "open (?:data commons open )?database", "1.0"),
+    ("odc-by", "data", "open data commons attribution", "1.0"),
+    ("pddl", "domain", "public domain dedication and", "1.0"),
+    ("ogl", "government", "open government", "1.0 2.0 3.0"),
+    ("free-art", "art", "free art", "1.2 1.3"),
+    ("nposl", "profit", "non profit open software", "3.0"),
+    ("cua-opl", "cua", "cua office public", "1.0"),
+    ("nokia", "nokia", "nokia open source", "1.0"),
+    ("realnetworks", "realnetworks", "realnetworks public source", "1.0"),
+    ("sybase", "sybase", "sybase open watcom public", "1.0"),
+    ("eiffel", "eiffel", "eiffel forum", "1 2"),
+    ("openrail-m", "openrail", "(?:bigscience |creativeml )?openrail m", ""),
+]
 CREATIVE_COMMONS = {
     "by": "attribution", "by-sa": "attribution share ?alike", "by-nd": "attribution no ?deriv(?:ative)?s?",
     "by-nc": "attribution non ?commercial", "by-nc-sa": "attribution non ?commercial share ?alike",
@@ -86,12 +143,21 @@ def signature_rules() -> list[Rule]:
     for kind, name in CREATIVE_COMMONS.items():
         words = kind.replace("-", " ")
         for v in ("1.0", "2.0", "2.5", "3.0", "4.0", ""):
-            label, number = f"cc-{kind}-{v}".rstrip("-"), f"(?: international| unported| generic)?{_VERSION} {v.replace('.', ' ')}" if v else ""
+            label, number = f"cc-{kind}-{v}".rstrip("-"), f"(?: international| unported| generic)?{_VERSION}{v.replace('.', ' ')}" if v else ""
             rules += [Rule(label, "cc", f"cc {words}{number}", 1.0 if v else 0.8),
                       Rule(label, "commons", f"creative commons {name}{number}", 1.0 if v else 0.8)]
-    for label, keyword, pattern, versions, confidence in FAMILIES:
+    named = []
+    for label, keyword, name, versions in NAMED:
+        if versions:
+            named.append((f"{label}-{{v}}", keyword, f"{name} {_LICENSE}{_VERSION}{{v}}", versions, 1.0))
+        named.append((label, keyword, f"{name} {_LICENSE}", "", 0.8 if versions else 1.0))
+    agreements = [
+        ("cdla-permissive-{v}", "community", f"community data {_LICENSE} agreement permissive{_VERSION}{{v}}", "1.0 2.0", 1.0),
+        ("nasa-{v}", "nasa", f"nasa open source agreement{_VERSION}{{v}}", "1.3", 1.0),
+    ]
+    for label, keyword, pattern, versions, confidence in [*FAMILIES, *named, *agreements]:
         for v in versions.split() or [""]:
-            major, _, minor = v.partition(".")
+            major, _, minor = v.replace(".0.0", ".0").partition(".")
             number = f"{major}(?: 0)?" if minor in ("", "0") else f"{major} {minor}"
             rules.append(Rule(label.replace("{v}", v), keyword, pattern.replace("{v}", number), confidence))
     return rules
@@ -131,7 +197,7 @@ def detections(spaced: Column) -> Column:
     """``array<struct<start, end, rule, label, confidence>>`` that no other
     detection contains; words are counted from 0, ``end`` is exclusive."""
     table = F.array(*[
-        F.struct(F.lit(i).alias("rule"), F.lit(f" {r.keyword} ").alias("keyword"), F.lit(r.pattern).alias("pattern"),
+        F.struct(F.lit(i).alias("rule"), F.lit(f" {r.keyword}").alias("keyword"), F.lit(r.pattern).alias("pattern"),
                  F.lit(r.label).alias("label"), F.lit(r.confidence).alias("confidence"))
         for i, r in enumerate(signature_rules())
     ])
@@ -157,7 +223,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     A NULL text counts as empty; labels are distinct, sorted and comma-joined."""
     words = docs.select("doc_id", spaced_words(F.col("text")).alias("spaced"))
     keywords = sorted({r.keyword for r in signature_rules()} | {m.split()[0] for m in MENTIONS})
-    worth = F.col("spaced").rlike(f" (?:{'|'.join(keywords)}) ")
+    worth = F.col("spaced").rlike(f" (?:{'|'.join(keywords)})")
     mentions = F.flatten(F.array(*[_mentions(F.col("spaced"), phrase, label) for phrase, label in MENTIONS.items()]))
     found = words.select(
         "doc_id",
