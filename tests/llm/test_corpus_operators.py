@@ -209,7 +209,14 @@ def test_fingerprints_locate_edits(docs):
     a, b = rows.where("doc_id = 1").select(F.col("tree").alias("a")), rows.where("doc_id = 2").select(F.col("tree").alias("b"))
     both = a.join(b, F.lit(True)).select(merkle.edited_paragraphs(F.col("a"), F.col("b")).alias("at"), merkle.likeness(F.col("a"), F.col("b")).alias("near"))
     row = both.first()
-    assert [tuple(x) for x in row["at"]] == [(1, 1)] and row.near == pytest.approx(2 * 3 / 8)
+    # The first line is two runs, as "a" ends one.
+    assert [tuple(x) for x in row["at"]] == [(1, 1)] and row.near == pytest.approx(2 * 4 / 10)
+
+
+def test_texts_stay_alike_behind_an_inserted_word(docs):
+    rows = docs([(i, prose(i, 200)) for i in range(20)])
+    trees = rows.select(merkle.merkle_tree(F.col("text")).alias("a"), merkle.merkle_tree(F.concat(F.lit("inserted "), "text")).alias("b"))
+    assert min(r.near for r in trees.select(merkle.likeness(F.col("a"), F.col("b")).alias("near")).collect()) > 0.9
 
 
 def test_license_rules(docs):

@@ -4,7 +4,8 @@ A paragraph is a line, a section the lines up to an empty one. Paragraphs hash
 their text, sections the hashes of their paragraphs, the root those of its
 sections: equal roots mean equal texts, and unequal ones are followed down the
 differing branches to the edited paragraphs. Below the paragraphs, short runs of
-words leave a 32-bit print each, which tells how alike two texts are.
+words leave a 32-bit print each, which tells how alike two texts are. The words
+themselves say where a run ends, so runs behind an inserted word stay the same.
 """
 
 from __future__ import annotations
@@ -12,14 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words of one print.
-RUN = r"(?:[^ ]+ *| +){1,5}"
+#: One in so many different words ends a run.
+RUN_WORDS = 5
 
 
 def _digest(text: Column) -> Column:
     return F.substring(F.sha2(text, 256), 1, 32)
 
 
+def _runs(line: Column) -> Column:
+    """The words of ``line``, cut behind each word whose hash is a multiple of ``RUN_WORDS``."""
+    ended = F.transform(F.split(line, " "), lambda w: F.concat(w, F.when(F.hash(w) % RUN_WORDS == 0, "\n").otherwise(" ")))
+    return F.split(F.array_join(ended, ""), "\n")
+
+
 def merkle_tree(text: Column) -> Column:
     """``struct<root, sections: array<struct<digest, paragraphs: array<string>>>,
     prints: array<int>>``; a NULL text counts as empty."""
@@ -28,11 +35,12 @@ def merkle_tree(text: Column) -> Column:
     sections = F.transform(
         paragraphs, lambda p: F.struct(_digest(F.array_join(p, "")).alias("digest"), p.alias("paragraphs"))
     )
-    runs = F.flatten(F.transform(F.split(text, "\n"), lambda p: F.regexp_extract_all(p, F.lit(RUN), F.lit(0))))
+    runs = F.transform(F.flatten(F.transform(F.split(text, "\n"), lambda p: _runs(p))), lambda r: F.trim(r))
+    runs = F.filter(runs, lambda r: r != "")
     return F.struct(
         _digest(F.array_join(F.transform(sections, lambda s: s.digest), "")).alias("root"),
         sections.alias("sections"),
-        F.array_sort(F.array_distinct(F.transform(runs, lambda r: F.hash(F.trim(r))))).alias("prints"),
+        F.array_sort(F.array_distinct(F.transform(runs, lambda r: F.hash(r)))).alias("prints"),
     )
 
 
