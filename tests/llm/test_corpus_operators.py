@@ -174,6 +174,14 @@ def test_reparameterised_questions_are_found(docs, spark):
     assert {r.doc_id for r in decontaminate.without_contaminated(docs(rows), bench).collect()} >= {3, 4, None}
 
 
+def test_a_question_behind_many_inconsistent_ones_is_found():
+    item = "A farmer named Alice sells 12 baskets of ripe apples for 3 dollars each, and Alice then buys 12 new baskets for the coming season."
+    mixed = item.replace("Alice sells 12", "Bruno sells 47").replace("12 new", "9 new").replace("Alice then", "Carol then")
+    many = [mixed] * 12
+    assert decontaminate.slot_consistency(" ".join(many).encode().split(), item.encode().split()) < 0.9
+    assert decontaminate.slot_consistency(" ".join([*many, item]).encode().split(), item.encode().split()) == 1
+
+
 def test_scores_follow_the_smoothed_counts(docs):
     rows = [(i, " ".join(WORDS[(i * j) % 7] for j in range(9))) for i in range(60)] + [(100, "never seen words"), *ODD]
     # Most of these words are rare, and each is a context all the same.

@@ -84,7 +84,7 @@ def _telling(codes: np.ndarray, size: int = WINDOW) -> np.ndarray:
     return 2 * (literal[size:] - literal[:-size]) >= size if len(codes) >= size else np.zeros(0, bool)
 
 
-def slot_consistency(doc: list[bytes], item: list[bytes], size: int = WINDOW) -> float:
+def slot_consistency(doc: list[bytes], item: list[bytes], coverage: float = 0.6, size: int = WINDOW) -> float:
     """Share of placeholder values, where the item's windows lie in the document,
     that follow one value-for-value exchange; 1 without placeholders."""
     known = word_codes()
@@ -94,10 +94,17 @@ def slot_consistency(doc: list[bytes], item: list[bytes], size: int = WINDOW) ->
     for i, h in enumerate(windows(doc_codes, size).tolist()):
         if h in wanted:
             at[h].append(i)
-    shifts = Counter(i - j for j, h in enumerate(windows(item_codes, size).tolist()) for i in at.get(h, ()))
-    best = 0.0
-    for shift, _ in shifts.most_common(8):  # a document may repeat the question
-        covered = {j + k for j, h in enumerate(windows(item_codes, size).tolist()) if j + shift in at.get(h, ()) for k in range(size)}
+    runs: dict[int, list[int]] = defaultdict(list)
+    for j, h in enumerate(windows(item_codes, size).tolist()):
+        for i in at.get(h, ()):
+            runs[i - j].append(j)
+    telling, best = _telling(item_codes, size), 0.0
+    # A document may repeat the question: every place that alone has enough of it is looked
+    # at, and the best few others, since words put into a question split it over places.
+    for nth, (shift, starts) in enumerate(sorted(runs.items(), key=lambda run: -len(run[1]))):
+        if best == 1 or nth >= 8 and telling[starts].sum() < coverage * telling.sum():
+            continue
+        covered = {j + k for j in starts for k in range(size)}
         pairs = [(_core(item[j].decode()), _core(doc[j + shift].decode())) for j in sorted(covered) if item_codes[j] <= _UNIT_SLOT]
         if not pairs:
             return 1.0
@@ -154,7 +161,7 @@ def contaminated_documents(
 
     @F.pandas_udf("double")
     def agreement(texts: pd.Series, item_texts: pd.Series) -> pd.Series:
-        return pd.Series([slot_consistency(t.split(), i.split()) for t, i in zip(texts, item_texts)], dtype="float64")
+        return pd.Series([slot_consistency(t.split(), i.split(), coverage) for t, i in zip(texts, item_texts)], dtype="float64")
 
     checked = texts.join(broadcast_if_small(candidates), "doc_id").select(
         "doc_id", "item_id", "coverage",
