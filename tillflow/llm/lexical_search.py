@@ -30,8 +30,8 @@ TOP = 50
 QUERY_BYTES = 4 << 20
 #: Postings that one task searches.
 TASK_BYTES = 12 << 20
-#: Documents that are scored together; longer strata are visited in parts.
-PART_DOCS = 4096
+#: Documents that are scored together.
+PART_DOCS = 2048
 #: ASCII letters and digits and everything beyond ASCII make terms; the rest parts them.
 _FOLDED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -122,27 +122,27 @@ def best_of_task(queries: Queries, weights: np.ndarray) -> Callable[[Iterator[pd
         sizes = rows.terms.map(len).to_numpy("i8") // 4
         term, tf = (np.frombuffer(b"".join(rows[c]), "<i4") for c in ("terms", "tfs"))
         del parts, rows
-        # A part is a stratum, or a slice of a long one.
-        place = np.arange(len(m)) - np.searchsorted(m, m)
-        part = np.cumsum(np.r_[0, (np.diff(m) > 0) | (place[1:] % PART_DOCS == 0)])
-        first_doc = np.searchsorted(part, np.arange(part[-1] + 2))
+        # Short neighbouring strata are visited together, and long ones in parts.
+        first_doc = np.r_[np.arange(0, len(m), PART_DOCS), len(m)]
         doc = np.repeat(np.arange(len(m)), sizes)
-        order = np.lexsort((tf, term, part[doc]))
-        doc, term, tf = doc[order], term[order], tf[order]
-        # Runs of postings of one part and term with the same tf have one impact.
-        new_term = np.r_[True, (np.diff(part[doc]) > 0) | (np.diff(term) != 0)]
-        runs = np.flatnonzero(new_term | np.r_[True, np.diff(tf) > 0])
+        part = doc // PART_DOCS
+        order = np.lexsort((tf, m[doc], term, part))
+        doc, term, tf, part = doc[order], term[order], tf[order], part[order]
+        # Postings of a stratum with the same term and tf have one impact.
+        new_list = np.r_[True, (np.diff(part) > 0) | (np.diff(term) != 0)]
+        runs = np.flatnonzero(new_list | np.r_[True, (np.diff(m[doc]) != 0) | (np.diff(tf) != 0)])
         often = tf[runs].astype("i8")
         impact = weights[term[runs]] * (1_000_000_000 * often // (1000 * often + 20 * m[doc[runs]]))
         impact = np.repeat(impact, np.diff(np.r_[runs, len(doc)]))
-        lists = np.r_[np.flatnonzero(new_term), len(doc)]
-        first_list = np.searchsorted(part[doc[lists[:-1]]], np.arange(part[-1] + 2))
+        lists = np.flatnonzero(new_list)
+        greatest = np.maximum.reduceat(impact, lists)
+        first_list = np.searchsorted(part[lists], np.arange(len(first_doc)))
+        lists = np.r_[lists, len(doc)]
 
         asking = [queries.query[queries.start[t] : queries.start[t + 1]] for t in range(len(queries.vocabulary))]
-        bounds = np.zeros((part[-1] + 1, len(queries.ids)), "i8")
-        for p, a, b in zip(range(len(bounds)), first_list, first_list[1:]):
-            for end in lists[a + 1 : b + 1]:
-                bounds[p, asking[term[end - 1]]] += impact[end - 1]
+        bounds = np.zeros((len(first_doc) - 1, len(queries.ids)), "i8")
+        for i, most in enumerate(greatest):
+            bounds[part[lists[i]], asking[term[lists[i]]]] += most
         best = Best(len(queries.ids))
         for p in np.argsort(-bounds.max(axis=1), kind="stable"):
             open_ = np.flatnonzero(bounds[p] >= best.least)
