@@ -8,6 +8,7 @@ import os
 import re
 
 import duckdb
+import pytest
 
 from tests.conftest import data_dir, rows_of_spark
 from tillflow.plans import analytics, facts
@@ -51,6 +52,9 @@ SKEW_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.files.maxPartitionBytes": "32k",
     "spark.sql.files.openCostInBytes": "1k",
+    # A shuffle is split between the tasks that wrote it, so these small tables need several.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
 }
 
 
@@ -70,19 +74,30 @@ def _hot_key_copy(src: str, dst: str) -> None:
         con.execute(f"COPY (SELECT * FROM {rel}) TO '{os.path.join(dst, f)}' (FORMAT parquet, ROW_GROUP_SIZE 1024)")
 
 
-def test_hot_transaction_key_is_split_across_tasks(spark, fresh_dir):
+#: What a session has that was not built by ``configure``.
+PLAIN_SESSION = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.requireAllClusterKeysForCoPartition": "true",
+}
+
+
+@pytest.mark.parametrize(("fact", "conf"), [
+    (facts.sales_detail_fact, {}), (facts.sales_detail_fact_revised, {}), (facts.sales_detail_fact_revised, PLAIN_SESSION),
+])
+def test_hot_transaction_key_is_split_across_tasks(spark, fresh_dir, fact, conf):
     _hot_key_copy(data_dir("sf0.01"), fresh_dir)
-    before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    conf = SKEW_CONF | conf
+    before = {k: spark.conf.get(k, None) for k in conf}
     try:
-        for k, v in SKEW_CONF.items():
+        for k, v in conf.items():
             spark.conf.set(k, v)
-        df = facts.sales_detail_fact(spark, fresh_dir)
+        df = fact(spark, fresh_dir)
         split = rows_of_spark(df)
         plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
         assert "isFinalPlan=true" in plan
         assert "SortMergeJoin(skew=true)" in plan, [ln for ln in plan.splitlines() if "SortMergeJoin" in ln or "AQEShuffleRead" in ln]
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
-        assert split == rows_of_spark(facts.sales_detail_fact(spark, fresh_dir))
+        assert split == rows_of_spark(fact(spark, fresh_dir))
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
         for k, v in before.items():
@@ -90,3 +105,11 @@ def test_hot_transaction_key_is_split_across_tasks(spark, fresh_dir):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_revised_fact_reads_each_extract_once(spark):
+    """The backfill reads the joined lines twice, but from a table of their own."""
+    df = facts.sales_detail_fact_revised(spark, data_dir("sf0.001"))
+    scans = re.findall(r"FileScan parquet.*?Location: \S+ *\[([^\]]*)\]", df._jdf.queryExecution().executedPlan().toString())
+    for table in ("sales_transaction_details", "sales_transactions", "daily_order", "daily_table"):
+        assert not any(f"{table}.parquet" in s for s in scans), scans

@@ -2,7 +2,7 @@
 
 Distinct, audit and diff are aggregations with map-side partial aggregation,
 so a hot key is pre-combined before it crosses the network; the sibling
-backfill is a window that reuses its input's partitioning.
+backfill joins its rows to an aggregate of them.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.sources.sinks import written_once
+
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Remove whole-row duplicates (NULL equals NULL)."""
@@ -60,12 +62,16 @@ def diff_rows(left: DataFrame, right: DataFrame, columns: Sequence[str] | None =
 def backfill_siblings(df: DataFrame, keys: Sequence[str], fill: Sequence[str]) -> DataFrame:
     """Fill blank or NULL ``fill`` columns from the smallest non-blank sibling value.
 
-    Siblings are rows sharing ``keys``; non-blank values are kept as they are.
-    The smallest values are aggregated per key and joined back, so a key that
-    holds a large share of the rows can be split over many tasks."""
-    values = df.groupBy(*[F.col(k).alias(f"__key_{k}") for k in keys]).agg(
-        *[F.min(F.nullif(F.col(c), F.lit(""))).alias(f"__sibling_{c}") for c in fill]
+    Siblings are rows sharing ``keys``; non-blank values are kept as they are. The rows
+    are computed once, into a table, and so are the values of the keys that have both
+    blank and other rows. Both then meet in a join of their own shuffles, which Spark
+    can split where a key holds a large share of the rows."""
+    rows = written_once(df, "rows-to-fill")
+    given = {c: F.nullif(F.col(c), F.lit("")) for c in fill}
+    values = rows.groupBy(*[F.col(k).alias(f"__key_{k}") for k in keys]).agg(
+        *[F.when(F.count(v) < F.count(F.lit(1)), F.min(v)).alias(f"__sibling_{c}") for c, v in given.items()]
     )
+    values = written_once(values.filter(F.coalesce(*[f"__sibling_{c}" for c in fill]).isNotNull()), "sibling-values")
     same = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys]
-    filled = {c: F.coalesce(F.nullif(F.col(c), F.lit("")), F.col(f"__sibling_{c}"), F.col(c)).alias(c) for c in fill}
-    return df.join(values, same, "left").select(*[filled.get(c, F.col(c)) for c in df.columns])
+    filled = {c: F.coalesce(v, F.col(f"__sibling_{c}"), F.col(c)).alias(c) for c, v in given.items()}
+    return rows.join(values, same, "left").select(*[filled.get(c, F.col(c)) for c in df.columns])

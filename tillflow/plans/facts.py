@@ -63,6 +63,7 @@ from tillflow.operators.rules import (
 )
 from tillflow.plans import pos
 from tillflow.sources.extracts import EXTRACT_FIELDS, read_extract
+from tillflow.sources.sinks import written_once
 
 ORDER_KEY = ["branch_id", "sales_date", "cash_register_id", "order_id"]
 
@@ -387,6 +388,8 @@ def _revised_core(
         j = j.drop("price", "qty")
     if backfill:
         j = backfill_siblings(j, ["transaction_number", "stdetail_seq"], ["dorder_upref", "dorder_ordertxt"])
+        # Spark splits a hot key of a join only if both sides come straight from a shuffle.
+        timeline = written_once(timeline, "order-types")
     if distinct_lines:
         j = j.distinct()
     j = join_left(j, timeline, ["transaction_number"], hit="__hit")

@@ -3,7 +3,7 @@ to test the Spark queries that have a fixed, stateable result."""
 
 from __future__ import annotations
 
-from tillflow.plans import analytics_sql, facts_sql, pos_sql
+from tillflow.plans import analytics_sql, audits_sql, facts_sql, pos_sql
 
 
 def reference_sql() -> dict[str, str]:
@@ -59,4 +59,8 @@ def reference_sql() -> dict[str, str]:
         "resent_headers": analytics_sql.RESENT_HEADERS_SQL,
         "duplicate_audit_extracts": analytics_sql.DUPLICATE_AUDIT_EXTRACTS_SQL,
         "item_master_conflicts": analytics_sql.ITEM_MASTER_CONFLICTS_SQL,
+        "order_types_resolved": audits_sql.ORDER_TYPES_RESOLVED_SQL,
+        "discount_audit": audits_sql.DISCOUNT_AUDIT_SQL,
+        "cashier_sessions": audits_sql.CASHIER_SESSIONS_SQL,
+        "branch_member_overlap": audits_sql.BRANCH_MEMBER_OVERLAP_SQL,
     }

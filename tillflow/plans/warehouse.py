@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -49,6 +50,26 @@ def refresh_warehouse_tables(spark: SparkSession, base_dir: str, warehouse: str
     return reduce(DataFrame.unionByName, written)
 
 
+def refresh_early_dedup_fact(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Overwrite the table of the sales detail fact with early deduplication, and
+    return it as stored."""
+    rows = facts.sales_detail_fact_early_dedup(spark, base_dir)
+    return write_table(rows, warehouse or state_dir(spark, "warehouse", base_dir), "sales_detail_fact_early_dedup")
+
+
+def refresh_window_fact(
+    spark: SparkSession,
+    base_dir: str,
+    start_date: dt.date = dt.date(2026, 3, 2),
+    end_date: dt.date = dt.date(2026, 3, 10),
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Overwrite the table of the sales detail fact of some days' extract batches, both
+    dates included, and return it as stored."""
+    rows = facts.sales_detail_fact_window(spark, base_dir, start_date, end_date)
+    return write_table(rows, warehouse or state_dir(spark, "warehouse", base_dir), "sales_detail_fact_window")
+
+
 # The extracts that the sales detail fact is built from.
 SALES_FACT_EXTRACTS = (
     "sales_transaction_details", "sales_transactions", "branches", "daily_table", "daily_order",

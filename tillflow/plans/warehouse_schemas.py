@@ -120,3 +120,8 @@ WAREHOUSE_SCHEMAS: dict[str, str] = {
         string, datetime_trans timestamp_ntz, type_trans string
     """,
 }
+# Variants of the facts above, with columns of their own behind the shared ones.
+WAREHOUSE_SCHEMAS["sales_detail_fact_window"] = WAREHOUSE_SCHEMAS["sales_detail_fact"]
+WAREHOUSE_SCHEMAS["sales_detail_fact_early_dedup"] = (
+    WAREHOUSE_SCHEMAS["sales_detail_fact_revised"].rstrip() + ", price double, qty double"
+)

@@ -8,12 +8,15 @@ rerun of one batch replaces that batch and nothing else.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.session import checkpoint_root
+
 
 def conform_to_schema(df: DataFrame, schema: StructType | str) -> DataFrame:
     """Rows in the declared column order and types; absent columns become NULL."""
@@ -53,6 +56,16 @@ def write_append(df: DataFrame, path: str, *, fmt: str = "parquet", partition_by
     w.save(path)
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` read back from a new table under ``spark.checkpoint.dir``.
+
+    What follows may read it several times, or lose executors, without computing it
+    again. The folder may be emptied once the job's result has been written."""
+    path = f"{checkpoint_root(df.sparkSession)}/tillflow/once/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def dump_rows(df: DataFrame, path: str) -> None:
     """Write rows as JSON Lines, one record per line; NULL fields are kept as null."""
     df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
