@@ -202,7 +202,10 @@ def test_scores_follow_the_smoothed_counts(docs):
         if not context:
             return (single[word] - 0.75 if single[word] else 0.75 * v) / n
         shorter, seen = chance(context[1:], word), behind.get(context)
-        return (max(seen[word] - 0.75, 0) + 0.75 * len(seen) * shorter) / sum(seen.values()) if seen else shorter
+        if not seen:
+            return shorter
+        fails = 0.75 * seen.total() ** -language_model.FADING
+        return (1 - fails) * seen[word] / seen.total() + fails * shorter
 
     score = lambda t: sum(math.log10(chance(tuple(t[max(0, at - 2) : at]), t[at])) for at in range(1, len(t)))
     want = sorted((str(i), len(t) - 1, round(score(t), 6)) for i, t in texts)
