@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -282,3 +283,19 @@ def test_pipeline_drops_what_its_stages_reject(spark):
     kept = packed.select("doc_id").distinct().count()
     assert 0.6 * docs.count() < kept < docs.count()
     assert len(corpus_pipeline.STAGES) == 4
+
+
+def test_license_mentions_equal_a_plain_search(docs):
+    words = ["all", "rights", "reserved", "cc", "by", "general", "public", "license", "é", "Reserved"]
+    pick = random.Random(2)
+    texts = [" ".join(pick.choice(words) + pick.choice(["", ",", " - "]) for _ in range(pick.randrange(60))) for _ in range(150)]
+    # Made-up text that says nothing but one phrase.
+    texts += ["All rights reserved. " * 10_000, "cc by", "", " . "]
+    got = {r.doc_id: r for r in licenses.scan_licenses(docs(list(enumerate(texts)))).drop("detections").collect()}
+    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    for i, text in enumerate(texts):
+        said = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", text.lower())
+        places = [(at, label) for p, label in phrases.items() for at in range(len(said)) if tuple(said[at : at + len(p)]) == p]
+        starts = [at for at, _ in places]
+        want = (len(said), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places})))
+        assert tuple(got[i])[1:6] == want

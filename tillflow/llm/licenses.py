@@ -7,6 +7,7 @@ within another gives way; of equal ones the earlier rule stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -174,19 +175,26 @@ def _word_count(spaced: Column) -> Column:
     return F.length(spaced) - F.length(F.replace(spaced, F.lit(" "), F.lit("")))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _places(spaced: Column, pattern: Column) -> Column:
-    """``array<struct<start, end>>`` in words: where ``pattern`` matches whole words."""
-    regex = F.concat(F.lit("(?: "), pattern, F.lit(")(?= )"))
-    gaps = F.transform(F.split(spaced, regex), _word_count)
-    sizes = F.transform(F.regexp_extract_all(spaced, regex, F.lit(0)), _word_count)
-
-    def place(size: Column, i: Column) -> Column:
-        before = F.aggregate(F.slice(gaps, 1, i + 1), F.lit(0), lambda a, x: a + x) + F.aggregate(
-            F.slice(sizes, 1, i), F.lit(0), lambda a, x: a + x
-        )
-        return F.struct(before.alias("start"), (before + size).alias("end"))
+    """``array<struct<start, end>>`` in words: where ``pattern`` matches whole words.
+
+    Each match gets a mark at the word before it and one at its last word; both are
+    control characters, which ``spaced`` has none of."""
+    marked = F.regexp_replace(spaced, F.concat(F.lit("(?: "), pattern, F.lit(")(?= )")), F.lit("\x01$0\x02"))
 
-    return F.transform(sizes, place)
+    def marks(words: Column, mark: str) -> Column:
+        return F.array_compact(F.transform(words, lambda w, i: F.when(F.contains(w, F.lit(mark)), i)))
+
+    def places(words: Column) -> Column:
+        return F.zip_with(marks(words, "\x01"), marks(words, "\x02"), lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+    # Nothing to split where nothing matched.
+    return _once(marked, lambda m: _once(F.when(F.contains(m, F.lit("\x02")), F.split(m, " ")).otherwise(F.array(F.lit(""))), places))
 
 
 def _mentions(spaced: Column, phrase: str, label: str) -> Column:
@@ -204,15 +212,26 @@ def detections(spaced: Column) -> Column:
     tried = F.filter(table, lambda r: F.contains(spaced, r.keyword))
     found = F.flatten(F.transform(tried, lambda r: F.transform(
         _places(spaced, r.pattern),
-        lambda p: F.struct(p.start.alias("start"), p.end.alias("end"), r.rule.alias("rule"), r.label.alias("label"),
+        lambda p: F.struct(p.start.alias("start"), (-p.end).alias("before"), r.rule.alias("rule"), r.label.alias("label"),
                            r.confidence.alias("confidence")),
     )))
 
-    def outdone(hit: Column, other: Column) -> Column:
-        same = (other.start == hit.start) & (other.end == hit.end)
-        return (other.start <= hit.start) & (other.end >= hit.end) & (~same | (other.rule < hit.rule))
+    # In this order, whatever contains a detection stands before it.
+    def outermost(hits: Column) -> Column:
+        start = F.struct(F.filter(hits, lambda hit: F.lit(False)).alias("kept"), F.lit(0).alias("before"))
+        return F.aggregate(
+            hits, start,
+            lambda seen, hit: F.struct(
+                F.when(hit.before < seen.before, F.concat(seen.kept, F.array(hit))).otherwise(seen.kept).alias("kept"),
+                F.least(seen.before, hit.before).alias("before"),
+            ),
+            lambda seen: seen.kept,
+        )
 
-    return F.filter(found, lambda hit: ~F.exists(found, lambda other: outdone(hit, other)))
+    return F.transform(_once(F.array_sort(found), outermost), lambda hit: F.struct(
+        hit.start.alias("start"), (-hit.before).alias("end"), hit.rule.alias("rule"), hit.label.alias("label"),
+        hit.confidence.alias("confidence"),
+    ))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
