@@ -39,7 +39,7 @@ DISCOUNT = 0.75
 FADING = 0.05
 #: The word that ends each text, and stands before its first one.
 END = b"\n"
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 7 << 20
 #: Least number of ranges that the hashes of each length are split into.
 RANGES = 64
 #: Hashes have so many bits more than it takes to count the corpus's bytes, which leaves
