@@ -183,6 +183,20 @@ def test_a_question_behind_many_inconsistent_ones_is_found():
     assert decontaminate.slot_consistency(" ".join([*many, item]).encode().split(), item.encode().split()) == 1
 
 
+def test_questions_with_a_renamed_person_are_found(spark, docs):
+    # A made-up question whose person begins most of its sentences.
+    item = (
+        "Tom has 12 red marbles in a small wooden box. Tom gives 5 of them to his sister after school. "
+        "Tom then finds 3 more under the old kitchen table. How many marbles does he have in the box now?"
+    )
+    renamed = item.replace("Tom", "Bob").replace("12", "31")
+    mixed = item.replace("Tom has", "Bob has").replace("Tom then", "Eve then").replace("12", "5").replace("3 more", "12 more")
+    rows = [(1, f"{prose(1)} {renamed} {prose(2)}"), (2, f"see: {item}"), (3, prose(3)), (4, item[:90]), (5, mixed)]
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = decontaminate.contaminated_documents(docs(rows), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 7), (2, 7)}
+
+
 def test_scores_follow_the_smoothed_counts(docs):
     rows = [(i, " ".join(WORDS[(i * j) % 7] for j in range(9))) for i in range(60)] + [(100, "never seen words"), *ODD]
     # Most of these words are rare, and each is a context all the same.

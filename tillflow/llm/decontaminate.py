@@ -31,7 +31,7 @@ UNITS = frozenset((
 _NUMBER = regex.compile(r"[+-]?[$€£]?\p{N}[\p{N}.,:/]*[%°€$£]?")
 _EDGES = "\"'()[]{}<>*#&!?.,;:|_~^/\\@=-`«»“”„‘’…¿¡"
 #: Flags in the lowest bits of a word's code; the other bits are a hash of the word.
-_IS_NUMBER, _IS_CAPITALISED, _IS_UNIT, _ENDS_SENTENCE, _FLAGS = 1, 2, 4, 8, 15
+_IS_NUMBER, _IS_CAPITALISED, _IS_UNIT, _FLAGS = 1, 2, 4, 7
 _NUMBER_SLOT, _NAME_SLOT, _UNIT_SLOT = 16, 32, 48
 _STEPS = np.array([pow(0x9E3779B97F4A7C15, k + 1, 1 << 64) for k in range(64)], dtype="u8")
 
@@ -48,7 +48,7 @@ def _word_code(word: bytes) -> int:
         code |= _IS_NUMBER
     if core in UNITS:
         code |= _IS_UNIT
-    return code | _IS_CAPITALISED * text.strip(_EDGES).istitle() | _ENDS_SENTENCE * (text[-1] in ".!?:")
+    return code | _IS_CAPITALISED * text.strip(_EDGES).istitle()
 
 
 def word_codes(remembered: int = 300_000) -> Remembered:
@@ -57,14 +57,14 @@ def word_codes(remembered: int = 300_000) -> Remembered:
 
 
 def template(words: list[bytes], known: Remembered) -> np.ndarray:
-    """A code for every word, equal for all numbers, all names (capitalised words
-    inside a sentence) and all units behind a number."""
+    """A code for every word, equal for all numbers, all capitalised words and all units
+    behind a number.
+
+    The first word of a sentence may be a name or not, so it is taken for one; whether it
+    was is left to the comparison of values."""
     codes = np.fromiter(map(known.__getitem__, words), "i8", len(words))
-    number, before = (codes & _IS_NUMBER) > 0, np.zeros(len(words) + 1, "i8")
-    before[0], before[1:] = _ENDS_SENTENCE, codes
-    before = before[:-1]
-    name = ((codes & _IS_CAPITALISED) > 0) & ((before & _ENDS_SENTENCE) == 0)
-    unit = ((codes & _IS_UNIT) > 0) & ((before & _IS_NUMBER) > 0)
+    number, name = (codes & _IS_NUMBER) > 0, (codes & _IS_CAPITALISED) > 0
+    unit = ((codes & _IS_UNIT) > 0) & np.r_[False, number[:-1]][: len(codes)]
     return np.where(number, _NUMBER_SLOT, np.where(unit, _UNIT_SLOT, np.where(name, _NAME_SLOT, codes & ~_FLAGS | 64)))
 
 
