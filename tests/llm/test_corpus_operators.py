@@ -61,6 +61,15 @@ def test_components_of_a_long_chain(spark):
     assert {r.node: r.component for r in got.collect()} == want
 
 
+def test_components_of_stars_and_random_links(spark):
+    pick = random.Random(5)
+    links = [(500, 1000 + i) for i in range(400)] + [(3000, 2000 + i) for i in range(400)] + [(1399, 2399)]
+    links += [(pick.randrange(5000, 5300), pick.randrange(5000, 5300)) for _ in range(200)]
+    got = components.connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")
+    want = brute_components({n for a, b in links if a != b for n in (a, b)}, links)
+    assert {r.node: r.component for r in got.collect()} == want
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     rows = [(i, prose(i)) for i in range(40)]
     rows += [(100 + i, prose(i) + " " + prose(i + 500, 2)) for i in range(40)] + [(200, prose(0)), (201, ""), (202, None)]

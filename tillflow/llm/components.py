@@ -5,25 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.hot_keys import with_smallest
 from tillflow.llm.staging import staged
 
 
-def _nearest(directed: DataFrame) -> DataFrame:
-    """Smallest neighbour of every node, itself included."""
-    return directed.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach every larger neighbour to the smallest node in reach."""
     both = links.select("u", "v").union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return both.join(_nearest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    near = with_smallest(both, "u", "v", "m").where("v > u")
+    return near.select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach a node and its smaller neighbours to the smallest of them."""
-    near = _nearest(links)
-    moved = links.join(near, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.union(near.select("u", F.col("m").alias("v"))).where("u > v").distinct()
+    near = with_smallest(links, "u", "v", "m")
+    return near.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u > v").distinct()
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:

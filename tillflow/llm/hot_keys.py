@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: A key is hot from this part of the rows on, so there are never more hot keys than this.
 MOST_HOT = 1000
+#: Parts that the rows of one key are dealt into.
+SLICES = 64
 
 
 def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -24,3 +26,15 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "left")
     if how == "inner":
         return joined
     return joined.unionByName(left.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
+def with_smallest(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """``rows`` with ``name``, the smallest ``value`` among the rows of their ``key``.
+
+    A key's rows are dealt into ``SLICES`` parts by value, and each part gets a copy of
+    the result, so that no task has to hold all rows of a key. Rows with a NULL key are
+    dropped; a key without any value gives NULL."""
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(value), F.lit(SLICES)))
+    of_slice = sliced.groupBy(key, "slice").agg(F.min(value).alias("least"))
+    of_key = of_slice.groupBy(key).agg(F.min("least").alias(name), F.collect_list("slice").alias("slices"))
+    return sliced.join(of_key.select(key, name, F.explode("slices").alias("slice")), [key, "slice"]).drop("slice")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.components import connected_components
+from tillflow.llm.hot_keys import with_smallest
 from tillflow.llm.staging import read_table, staged
 
 BITS = 64
@@ -101,8 +102,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     labelled = firsts.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp")
     )
-    ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_fp = labelled.join(ids, "component").select("fp", "component_id")
+    of_fp = with_smallest(labelled, "component", "first_id", "component_id").select("fp", "component_id")
     return of_doc.join(of_fp, "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
