@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -125,8 +126,7 @@ def test_main_text_leaves_out_boilerplate(spark):
 @pytest.mark.parametrize("outer", ["article", "div class=story"])
 def test_main_text_keeps_all_parts_of_an_article(outer):
     page = f"<body><div>Menu</div><{outer}><h1>Head</h1><div class=lead>The lead.</div><div class=body><p>{prose(1)}<p>{prose(2)}</div></{outer.split()[0]}>"
-    path = html_text.main_container(html_text.blocks_of(page))
-    assert html_text.main_text(page, path).split("\n\n") == ["Head", "The lead.", prose(1), prose(2)]
+    assert html_text.main_text(page, html_text.main_path(page)).split("\n\n") == ["Head", "The lead.", prose(1), prose(2)]
 
 
 @pytest.mark.parametrize("wrapper", ["layout has-sidebar", "no-sidebar", "widget-container"])
@@ -138,6 +138,20 @@ def test_a_page_wrapper_is_no_boilerplate(wrapper):
         assert html_text.main_text(page, None).split("\n\n") == ["Head"] * bool(headline) + [prose(1)]
 
 
+@pytest.mark.parametrize("name, kept", [("share-price", True), ("cookie-recipe", True), ("share-buttons", False), ("ad", False), ("comment-list", False)])
+def test_class_words_inside_an_article(name, kept):
+    page = f"<body><article><h1>Head</h1><p>{prose(1)}</p><div class='{name}'>A part.</div><p>{prose(2)}</p></article>"
+    assert html_text.main_text(page, None).split("\n\n") == ["Head", prose(1), *["A part."] * kept, prose(2)]
+
+
+def test_deeply_nested_pages():
+    # Made-up page whose elements are never closed.
+    page = "<body><article>" + "".join(f"<div><b>w{i}" for i in range(20_000))
+    started = time.process_time()
+    assert html_text.main_text(page, html_text.main_path(page)).split("\n\n") == [f"w{i}" for i in range(20_000)]
+    assert time.process_time() - started < 10
+
+
 def test_packing_is_whole_gapless_and_tight(docs, spark):
     rows = [(i, prose(i, 5 + 7 * (i % 90))) for i in range(300)] + ODD
     pieces = packing.token_pieces(docs(rows), packing.default_vocabulary(), 256, 1)
