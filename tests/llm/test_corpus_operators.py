@@ -252,19 +252,47 @@ def test_scores_follow_the_smoothed_counts(docs):
 
 def test_fingerprints_locate_edits(docs):
     old, new = "a b\nc d\n\ne f\ng", "a b\nc d\n\ne f\nh i"
-    rows = docs([(1, old), (2, new), (3, old), (4, None), (5, "")]).withColumn("tree", merkle.merkle_tree(F.col("text")))
-    prints = {r.doc_id: r.f for r in rows.select("doc_id", merkle.fingerprint(F.col("tree")).alias("f")).collect()}
+    rows = docs([(1, old), (2, new), (3, old), (4, None), (5, "")]).select("doc_id", merkle.fingerprint(F.col("text")).alias("f"))
+    prints = {r.doc_id: r.f for r in rows.collect()}
     assert prints[1] == prints[3] != prints[2] and prints[4] == prints[5]
-    a, b = rows.where("doc_id = 1").select(F.col("tree").alias("a")), rows.where("doc_id = 2").select(F.col("tree").alias("b"))
-    both = a.join(b, F.lit(True)).select(merkle.edited_paragraphs(F.col("a"), F.col("b")).alias("at"), merkle.likeness(F.col("a"), F.col("b")).alias("near"))
-    row = both.first()
+    pairs = rows.sparkSession.createDataFrame([(prints[1], prints[2]), (prints[1], prints[3]), (prints[4], prints[1])], "a string, b string")
+    got = pairs.select(merkle.edited_paragraphs(F.col("a"), F.col("b")).alias("at"), merkle.likeness(F.col("a"), F.col("b")).alias("near")).collect()
     # The first line is two runs, as "a" ends one.
-    assert [tuple(x) for x in row["at"]] == [(1, 1)] and row.near == pytest.approx(2 * 4 / 10)
+    assert [tuple(x) for x in got[0]["at"]] == [(1, 1)] and got[0].near == pytest.approx(2 * 4 / 10)
+    assert (got[1]["at"], got[1].near) == ([], 1.0)
+    assert [tuple(x) for x in got[2]["at"]] == [(0, 0), (0, 1), (1, 0), (1, 1)] and got[2].near == 0
+
+
+def test_likeness_equals_a_plain_comparison(docs, spark):
+    pick = random.Random(8)
+    breaks = [" "] * 8 + ["  ", "\n", "\n", "\n\n"]
+    lines = ["".join(w + pick.choice(breaks) for w in pick.choices(WORDS, k=pick.randrange(30))) for _ in range(12)]
+    texts = ["\n".join(pick.choices(lines, k=pick.randrange(5))) for _ in range(60)]
+    words = spark.createDataFrame([(w,) for w in [*WORDS, ""]], "w string")
+    last = {r.w for r in words.where(F.hash("w") % merkle.RUN_WORDS == 0).collect()}
+
+    def runs(line):
+        ended = "".join(w + ("\n" if w in last else " ") for w in line.split(" "))
+        return {r.strip() for r in ended.split("\n")} - {""}
+
+    def near(a, b):
+        if a == b:
+            return 1.0
+        of_all = sum(len(set().union(*map(runs, t.split("\n")))) for t in (a, b))
+        sections = [set(t.split("\n\n")) for t in (a, b)]
+        lines = [{p for s in x - y for p in s.split("\n")} for x, y in (sections, sections[::-1])]
+        changed = [set().union(*map(runs, x - y)) for x, y in (lines, lines[::-1])]
+        return 1 - len(changed[0] ^ changed[1]) / of_all if of_all else 0.0
+
+    pairs = spark.createDataFrame([(a, b) for a, b in zip(texts, texts[1:])], "a string, b string")
+    trees = pairs.select("a", "b", merkle.fingerprint(F.col("a")).alias("x"), merkle.fingerprint(F.col("b")).alias("y"))
+    for r in trees.withColumn("near", merkle.likeness(F.col("x"), F.col("y"))).collect():
+        assert r.near == pytest.approx(near(r.a, r.b))
 
 
 def test_texts_stay_alike_behind_an_inserted_word(docs):
     rows = docs([(i, prose(i, 200)) for i in range(20)])
-    trees = rows.select(merkle.merkle_tree(F.col("text")).alias("a"), merkle.merkle_tree(F.concat(F.lit("inserted "), "text")).alias("b"))
+    trees = rows.select(merkle.fingerprint(F.col("text")).alias("a"), merkle.fingerprint(F.concat(F.lit("inserted "), "text")).alias("b"))
     assert min(r.near for r in trees.select(merkle.likeness(F.col("a"), F.col("b")).alias("near")).collect()) > 0.9
 
 
