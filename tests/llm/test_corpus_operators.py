@@ -350,6 +350,25 @@ def test_pipeline_drops_what_its_stages_reject(spark):
     assert len(corpus_pipeline.STAGES) == 4
 
 
+@pytest.mark.parametrize("rows", [[], ODD], ids=["empty", "odd"])
+def test_stages_on_odd_and_empty_tables(docs, spark, tmp_path, rows):
+    tables = {
+        "labels": spark.createDataFrame([(3, 1), (2, 0), (None, None)], "doc_id long, quality int"),
+        "benchmark": spark.createDataFrame([(1, None), (None, "")], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    table = docs(rows)
+    kept = {name: stage(spark, table, str(tmp_path)) for name, stage in corpus_pipeline.STAGES}
+    packed = kept.pop("packing")
+    assert all(k.columns == table.columns for k in kept.values())
+    assert kept["quality"].exceptAll(table).isEmpty()
+    # Repeated rows are one document, so only other documents with the same text go.
+    assert kept["near_duplicates"].where("doc_id = 3").count() == sum(i == 3 for i, _ in rows)
+    assert kept["near_duplicates"].where("doc_id IS NULL").count() == sum(i is None for i, _ in rows)
+    assert kept["decontamination"].count() == packed.count() == len(rows)
+
+
 def test_license_mentions_equal_a_plain_search(docs):
     words = ["all", "rights", "reserved", "cc", "by", "general", "public", "license", "é", "Reserved"]
     pick = random.Random(2)

@@ -143,7 +143,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) ->
     """``(doc_id, held_out, score, predicted)`` for every row of ``docs``.
 
     Only the text is scored. ``labels`` gives ``quality`` (0 or 1) for some
-    documents; rows with a NULL id or label, and held-out ids, teach nothing."""
+    documents; rows with a NULL id or label, and held-out ids, teach nothing. A
+    document with labels that contradict each other counts as good."""
     stats = staged(with_statistics(docs), "text-statistics")
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
     train = staged(stats.where(~is_held_out()).join(known, "doc_id").select("label", *STATISTICS), "labelled-statistics")
