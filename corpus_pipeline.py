@@ -3,6 +3,10 @@
 Each stage gets what its predecessor kept, so a decision made early saves the
 later stages the work: documents of low quality go first, then near-duplicates,
 then those that hold benchmark questions; the rest is packed.
+
+Every stage takes odd rows: a NULL text counts as empty, rows without a ``doc_id`` are
+never dropped, rows that repeat a ``doc_id`` stay or go together, and an empty table
+gives an empty one. Further columns pass through all stages but the last.
 """
 
 from __future__ import annotations
