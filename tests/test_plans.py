@@ -107,6 +107,22 @@ def test_hot_transaction_key_is_split_across_tasks(spark, fresh_dir, fact, conf)
                 spark.conf.set(k, v)
 
 
+@pytest.mark.parametrize("fact", [facts.sales_detail_fact, facts.sales_order_fact])
+def test_fact_joins_reuse_the_shuffle_on_the_transaction(spark, fact):
+    """A session that ``configure`` didn't build shuffles the lines no second time for a join on more keys."""
+    conf = PLAIN_SESSION | {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        plan = fact(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"Exchange hashpartitioning\(__l_transaction_number#\d+, \d+\)", plan)
+        assert not re.search(r"Exchange hashpartitioning\(__l_transaction_number#\d+, __l_", plan)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_revised_fact_reads_each_extract_once(spark):
     """The backfill reads the joined lines twice, but from a table of their own."""
     df = facts.sales_detail_fact_revised(spark, data_dir("sf0.001"))
