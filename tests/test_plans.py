@@ -107,7 +107,7 @@ def test_hot_transaction_key_is_split_across_tasks(spark, fresh_dir, fact, conf)
                 spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("fact", [facts.sales_detail_fact, facts.sales_order_fact])
+@pytest.mark.parametrize("fact", [facts.sales_detail_fact, facts.sales_order_fact, facts.sales_detail_fact_early_dedup])
 def test_fact_joins_reuse_the_shuffle_on_the_transaction(spark, fact):
     """A session that ``configure`` didn't build shuffles the lines no second time for a join on more keys."""
     conf = PLAIN_SESSION | {"spark.sql.autoBroadcastJoinThreshold": "-1"}
