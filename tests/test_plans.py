@@ -123,6 +123,21 @@ def test_fact_joins_reuse_the_shuffle_on_the_transaction(spark, fact):
             spark.conf.set(k, v)
 
 
+@pytest.mark.parametrize(("fact", "shuffles"), [
+    (facts.sales_detail_fact_revised, 4),
+])
+def test_filled_lines_share_their_shuffles(spark, fact, shuffles):
+    """Lines, siblings' values, order types and discounts are shuffled once each; payment lines
+    once more after repeated ones are removed, and so are the payments."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = fact(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall("Exchange hashpartitioning", plan)) == shuffles
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_revised_fact_reads_each_extract_once(spark):
     """The backfill reads the joined lines twice, but from a table of their own."""
     df = facts.sales_detail_fact_revised(spark, data_dir("sf0.001"))
