@@ -126,6 +126,7 @@ def test_fact_joins_reuse_the_shuffle_on_the_transaction(spark, fact):
 @pytest.mark.parametrize(("fact", "shuffles"), [
     (facts.sales_detail_fact_revised, 4),
     (facts.sales_detail_fact_price_checked, 4),
+    (facts.paid_item_fact, 6),
 ])
 def test_filled_lines_share_their_shuffles(spark, fact, shuffles):
     """Lines, siblings' values, order types and discounts are shuffled once each; payment lines
