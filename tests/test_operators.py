@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +86,15 @@ def test_duplicate_audit_counts(spark):
     assert (r["rows"], r["distinct_records"], r["repeated_records"]) == (4, 2, 1)
 
 
+def test_duplicate_audit_shuffles_no_texts_and_tells_records_apart(spark):
+    rows = [("a", "bc", 1), ("ab", "c", 1), (None, "", 1), ("", None, 1), ("1:a", "", 1), ("a", "bc", 2), ("a", "bc", 1)]
+    audit = duplicate_audit(spark.createDataFrame(rows, "x string, y string, n long"))
+    r = audit.first()
+    assert (r["rows"], r["distinct_records"], r["repeated_records"]) == (7, 6, 1)
+    keys = re.findall(r"Exchange hashpartitioning\((.*)\)", audit._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("x#" in k or "y#" in k for k in keys)
+
+
 def test_diff_rows_with_multiplicity(spark):
     left = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "x string")
     right = spark.createDataFrame([("a",), ("c",), (None,)], "x string")
