@@ -123,6 +123,27 @@ def test_fact_joins_reuse_the_shuffle_on_the_transaction(spark, fact):
             spark.conf.set(k, v)
 
 
+PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+
+@pytest.mark.parametrize(("size", "kept"), [("64m", "8m"), ("67108864b", "8m"), ("8k", "8k")])
+@pytest.mark.parametrize("job", [facts.sales_detail_fact_early_dedup])
+def test_large_shuffles_are_dealt_over_many_tasks(spark, job, size, kept):
+    """Partitions of Spark's usual size would not fit in a task's memory once they are rows."""
+    number = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = {k: spark.conf.get(k) for k in (PARTITION_SIZE, number, "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set(PARTITION_SIZE, size)
+        spark.conf.unset(number)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)) == {"1000"}
+        assert spark.conf.get(PARTITION_SIZE) == kept
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 @pytest.mark.parametrize(("fact", "shuffles"), [
     (facts.sales_detail_fact_revised, 4),
     (facts.sales_detail_fact_price_checked, 4),
