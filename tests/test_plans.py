@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from tests.conftest import data_dir, rows_of_spark
-from tillflow.plans import analytics, facts
+from tillflow.plans import analytics, batches, facts
 
 
 def plan_of(df) -> str:
@@ -126,8 +126,12 @@ def test_fact_joins_reuse_the_shuffle_on_the_transaction(spark, fact):
 PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
-@pytest.mark.parametrize(("size", "kept"), [("64m", "8m"), ("67108864b", "8m"), ("8k", "8k")])
-@pytest.mark.parametrize("job", [facts.sales_detail_fact_early_dedup])
+@pytest.mark.parametrize(("job", "size", "kept"), [
+    (facts.sales_detail_fact_early_dedup, "64m", "8m"),
+    (facts.sales_detail_fact_early_dedup, "67108864b", "8m"),
+    (facts.sales_detail_fact_early_dedup, "8k", "8k"),
+    (batches.return_chains, "64m", "8m"),
+])
 def test_large_shuffles_are_dealt_over_many_tasks(spark, job, size, kept):
     """Partitions of Spark's usual size would not fit in a task's memory once they are rows."""
     number = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"

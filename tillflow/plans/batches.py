@@ -25,6 +25,7 @@ from tillflow.plans.facts import (
     ticket_order_lines_revised,
 )
 from tillflow.plans.headers import CommitLog, _chunks, batch_versions, latest_headers, read_or_none, state_dir
+from tillflow.session import share_join_shuffles
 from tillflow.sources.extracts import read_extract
 from tillflow.sources.sinks import dump_rows, load_row_dump, write_overwrite
 
@@ -108,7 +109,9 @@ def return_chains(spark: SparkSession, base_dir: str) -> DataFrame:
     One join per link level over the still-open chains only; the links, and each
     level's open chains, are checkpointed to cut lineage. A chain stops at a
     non-return, at a number without a header, at a blank link, or when a
-    transaction repeats (the repeated number is its root)."""
+    transaction repeats (the repeated number is its root). The headers' partitions
+    are of a size that fits in a task's memory."""
+    share_join_shuffles(spark)
     h = latest_headers(spark, base_dir, ["st_flag_return", "st_trans_num_return"]).select(
         "transaction_number", "st_flag_return", "st_trans_num_return"
     ).checkpoint()
