@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import pathlib
 
 import pyarrow.parquet as pq
 import pytest
@@ -47,6 +48,17 @@ def test_header_merge_replays_a_staged_step(spark, fresh_dir):
     assert rows_of_spark(headers.stored_headers(spark, root)) == rows_of_spark(headers.latest_headers(spark, base))
 
 
+def test_header_merge_reads_only_the_days_it_touches(spark, fresh_dir):
+    rows = headers.typed_header_batches(headers.read_extract(spark, data_dir("sf0.001"), "sales_transactions"))
+    headers.merge_header_step(spark, rows, fresh_dir, "a", [])
+    days = sorted(pathlib.Path(fresh_dir, "data").glob("txn_day=2*"))
+    for file in days[1].glob("*.parquet"):
+        file.write_bytes(b"damaged on purpose for this test")
+    first = headers.day_of_transaction("transaction_number") == days[0].name.removeprefix("txn_day=")
+    headers.merge_header_step(spark, rows.filter(first), fresh_dir, "b", [])
+    assert "b" in headers.CommitLog(spark, f"{fresh_dir}/_log").steps("done")
+
+
 def test_upsert_matches_reference_sql(spark, fresh_dir):
     base = data_dir("odd")
     assert_same_rows(headers.upsert_latest_headers(spark, base, f"{fresh_dir}/t"), duck(base),
