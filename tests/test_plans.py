@@ -131,6 +131,7 @@ PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     (facts.sales_detail_fact_early_dedup, "67108864b", "8m"),
     (facts.sales_detail_fact_early_dedup, "8k", "8k"),
     (batches.return_chains, "64m", "8m"),
+    (facts.sales_detail_fact_price_checked, "64m", "8m"),
     (facts.paid_item_fact, "64m", "8m"),
 ])
 def test_large_shuffles_are_dealt_over_many_tasks(spark, job, size, kept):
