@@ -46,6 +46,20 @@ def test_hourly_stream_counts_every_row_in_file_order(spark, fresh_dir):
     assert number and rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
 
 
+def test_hourly_stream_reads_only_the_days_that_arriving_numbers_name(spark, fresh_dir):
+    raw = read_extract(spark, data_dir("sf0.001"), "sales_transactions")
+    again = raw.orderBy("source_file", "transaction_number").limit(1)
+    raw.coalesce(1).write.parquet(f"{fresh_dir}/in/arrival=1")
+    before = rows_of_spark(jobs.stream_branch_hourly_sales(spark, f"{fresh_dir}/in", f"{fresh_dir}/state"))
+    days = sorted(d for d in os.listdir(f"{fresh_dir}/state/transactions") if "=20" in d)
+    other = f"{fresh_dir}/state/transactions/{days[-1]}"
+    for name in os.listdir(other):
+        with open(f"{other}/{name}", "wb") as f:
+            f.write(b"made up for the test: a file that fails whoever reads it")
+    again.coalesce(1).write.parquet(f"{fresh_dir}/in/arrival=2")
+    assert rows_of_spark(jobs.stream_branch_hourly_sales(spark, f"{fresh_dir}/in", f"{fresh_dir}/state")) == before
+
+
 def test_stored_tables_take_a_new_file_of_a_known_date(spark, fresh_dir):
     source = data_dir("sf0.001")
     raw = read_extract(spark, source, "sales_transactions")

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillflow.functions.columns import pos_timestamp
+from tillflow.functions.columns import day_of_transaction, pos_timestamp
 from tillflow.plans.headers import (
     CommitLog,
     latest_headers_of,
     merge_header_step,
+    on_days_of,
     read_or_none,
     stored_headers,
     typed_header_batches,
@@ -128,6 +129,15 @@ def _winners(rows: DataFrame) -> DataFrame:
     )
 
 
+def _hourly_totals(shares: DataFrame) -> DataFrame:
+    """The total of every window that has a branch and an hour."""
+    known = shares.where("branch_id is not null and window_start is not null")
+    totals = known.groupBy("branch_id", "window_start").agg(
+        F.sum("transactions").alias("transactions"), F.sum("net_sales").alias("net_sales")
+    )
+    return totals.select(*HOURLY_COLUMNS)
+
+
 def _changed_windows(current: DataFrame, emitted: DataFrame) -> DataFrame:
     """Windows that differ from what was last emitted for them; one that has lost
     all its rows is emitted with zeros."""
@@ -145,17 +155,16 @@ def stream_branch_hourly_sales(
     """Hourly net sales and transactions per branch by event time.
 
     State kept under ``root``: the counted row of every transaction (a keyed
-    table partitioned by event day), the hourly totals, the event-time
-    high-water mark and the emitted windows. A micro-batch may change which
-    row counts for a transaction (an earlier file arriving late); only the
-    event days it touches are rewritten, and their hourly totals are
-    re-aggregated from the keyed table. Rows count however late they are: the
-    horizon only decides when a window is first emitted to ``closed``, and it is
-    emitted anew when later rows change it. Every rewritten day also gets an
-    empty row, so that a day whose transactions have all moved is replaced too.
+    table partitioned by the day written in the transaction number), each such
+    day's share of the hourly totals, the event-time high-water mark and the
+    emitted windows. A micro-batch may change which row counts for a transaction
+    (an earlier file arriving late), even move it to another hour; the number
+    stays, so only the days it names are read, rewritten and totalled anew. Rows
+    count however late they are: the horizon only decides when a window is first
+    emitted to ``closed``, and it is emitted anew when later rows change it.
     The returned result is every window's current total."""
     source = file_stream(spark, landing_dir, extract_text_schema("sales_transactions"), max_files_per_trigger)
-    txn_dir, win_dir, closed_dir = f"{root}/transactions", f"{root}/windows", f"{root}/closed"
+    txn_dir, share_dir, closed_dir = f"{root}/transactions", f"{root}/shares", f"{root}/closed"
     log = CommitLog(spark, f"{root}/_log")
     horizon = F.expr(f"INTERVAL {LATE_HORIZON_DAYS} DAYS")
 
@@ -168,53 +177,30 @@ def stream_branch_hourly_sales(
         if step not in log.steps("staged"):
             prev = read_or_none(s, f"{root}/_high")
             prev_high = prev.first()["high"] if prev is not None else None
-            cand = _counted_rows(batch)
+            counted = _counted_rows(batch)
             stored = read_or_none(s, txn_dir)
             if stored is not None:
-                stored = stored.where("transaction_number is not null")
-            keys = cand.select("transaction_number")
-            if stored is not None:
-                old = stored.join(keys, "transaction_number", "left_semi")
-                merged = _winners(old.select(*cand.columns).unionByName(cand))
-                days = merged.select(F.to_date("event_time").alias("hour_day")).unionByName(old.select("hour_day"))
-            else:
-                merged = cand
-                days = merged.select(F.to_date("event_time").alias("hour_day"))
-            merged = merged.withColumn("window_start", hour_start(F.col("event_time"))).withColumn(
-                "hour_day", F.to_date("event_time")
-            )
-            days = days.distinct()
-            if stored is not None:
-                keep = stored.join(days, "hour_day", "left_semi").join(keys, "transaction_number", "left_anti")
-                txns = keep.select(*merged.columns).unionByName(merged)
-            else:
-                txns = merged
+                old = stored.filter(on_days_of(batch, "txn_day")).select(*counted.columns)
+                counted = _winners(old.unionByName(counted))
             high = batch.agg(F.max(pos_timestamp("st_transaction_date")).alias("high")).first()["high"]
             if prev_high is not None and (high is None or prev_high > high):
                 high = prev_high
-            txns = txns.unionByName(days, allowMissingColumns=True)
-            txns.write.mode("overwrite").parquet(f"{stage}/transactions")
+            counted = counted.withColumn("txn_day", day_of_transaction("transaction_number"))
+            counted.write.mode("overwrite").parquet(f"{stage}/transactions")
             s.createDataFrame([(high,)], "high timestamp_ntz").write.mode("overwrite").parquet(f"{stage}/high")
             log.record([], "staged", step)
         staged = s.read.parquet(f"{stage}/transactions")
-        write_overwrite(staged, txn_dir, partition_by=["hour_day"], dynamic=True)
-        days = staged.select("hour_day").distinct()
-        windows = (
-            s.read.parquet(txn_dir)
-            .where("transaction_number is not null")
-            .join(days, "hour_day", "left_semi")
-            .groupBy("branch_id", "window_start", "hour_day")
-            .agg(F.count_if("is_sale").alias("transactions"), F.sum("net").alias("net_sales"))
+        write_overwrite(staged, txn_dir, partition_by=["txn_day"], dynamic=True)
+        shares = staged.groupBy("txn_day", "branch_id", hour_start(F.col("event_time")).alias("window_start")).agg(
+            F.count_if("is_sale").alias("transactions"), F.sum("net").alias("net_sales")
         )
-        windows = windows.unionByName(days, allowMissingColumns=True)
-        windows.write.mode("overwrite").parquet(f"{stage}/windows")
-        write_overwrite(s.read.parquet(f"{stage}/windows"), win_dir, partition_by=["hour_day"], dynamic=True)
+        write_overwrite(shares, share_dir, partition_by=["txn_day"], dynamic=True)
         high_df = s.read.parquet(f"{stage}/high")
         high_df.write.mode("overwrite").parquet(f"{root}/_high")
         high = high_df.first()["high"]
         if high is not None:
             passed = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + horizon <= zone_free(high)
-            closed = s.read.parquet(win_dir).where("branch_id is not null").filter(passed).select(*HOURLY_COLUMNS)
+            closed = _hourly_totals(s.read.parquet(share_dir).filter(passed))
             prior = read_or_none(s, closed_dir)
             if prior is not None:
                 closed = _changed_windows(closed, prior.filter(F.col("epoch") != epoch))
@@ -222,10 +208,10 @@ def stream_branch_hourly_sales(
         log.record([], "done", step)
 
     _run(source, apply, f"{root}/_checkpoint", available_now)
-    windows = read_or_none(spark, win_dir)
-    if windows is None:
+    shares = read_or_none(spark, share_dir)
+    if shares is None:
         return spark.createDataFrame([], "branch_id string, window_start timestamp_ntz, transactions bigint, net_sales double")
-    return windows.where("branch_id is not null").select(*HOURLY_COLUMNS)
+    return _hourly_totals(shares)
 
 
 # Report file ingestion
