@@ -4,6 +4,7 @@ transaction keys split across tasks."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
@@ -38,7 +39,6 @@ def test_fact_plans_have_no_python_or_cartesian(spark):
 
 
 def test_batch_window_is_pushed_to_the_scan(spark):
-    import datetime as dt
     df = facts.sales_detail_fact_window(spark, data_dir("sf0.001"), dt.date(2026, 3, 2), dt.date(2026, 3, 4))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(source_file), GreaterThanOrEqual(source_file,data_source_20260302)" in plan
@@ -173,3 +173,10 @@ def test_revised_fact_reads_each_extract_once(spark):
     scans = re.findall(r"FileScan parquet.*?Location: \S+ *\[([^\]]*)\]", df._jdf.queryExecution().executedPlan().toString())
     for table in ("sales_transaction_details", "sales_transactions", "daily_order", "daily_table"):
         assert not any(f"{table}.parquet" in s for s in scans), scans
+
+
+def test_batches_are_dealt_out_without_calendar_columns(spark):
+    ex = facts.PosExtracts(spark, data_dir("sf0.001"), batches=[dt.date(2026, 3, 2)])
+    lines = facts.sales_detail_lines_of(ex).hint("rebalance", "batch_date")
+    above, below = facts.finished_sales_detail(lines)._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+    assert "st_dayname" in above and "st_dayname" not in below

@@ -20,7 +20,9 @@ from tillflow.plans.facts import (
     SALES_DETAIL_FACT_COLUMNS,
     TICKET_LINE_COLUMNS,
     PosExtracts,
+    finished_sales_detail,
     sales_detail_fact_of,
+    sales_detail_lines_of,
     ticket_order_lines,
     ticket_order_lines_revised,
 )
@@ -65,10 +67,10 @@ def append_sales_detail_batches(
     wanted = [d for d in present if lo is not None and lo <= d <= hi]
     done = log.versions("done")
     for step in _chunks([d for d in wanted if (d, versions[d]) not in done], batches_per_step):
-        fact = sales_detail_fact_of(PosExtracts(spark, base_dir, batches=step))
+        lines = sales_detail_lines_of(PosExtracts(spark, base_dir, batches=step))
         # Rows of a date meet in few tasks, so that it gets few files.
-        dealt = fact.hint("rebalance", "batch_date")
-        write_overwrite(dealt, data_dir, partition_by=["batch_date"], dynamic=True)
+        fact = finished_sales_detail(lines.hint("rebalance", "batch_date"))
+        write_overwrite(fact, data_dir, partition_by=["batch_date"], dynamic=True)
         log.record_versions("done", {d: versions[d] for d in step})
     stored = read_or_none(spark, data_dir)
     if stored is None:
