@@ -175,6 +175,15 @@ def test_revised_fact_reads_each_extract_once(spark):
         assert not any(f"{table}.parquet" in s for s in scans), scans
 
 
+@pytest.mark.parametrize("fact", [facts.sales_detail_fact_price_checked, facts.paid_item_fact])
+def test_stored_lines_leave_out_what_follows_from_their_date(spark, fact):
+    """Calendar columns and the time of day are worked out after the shuffles, not carried by them."""
+    plan = fact(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    carried = re.findall(r"FileScan parquet \[([^\]]*)", plan)
+    assert any("st_transaction_date" in c for c in carried)
+    assert not any(name in c for c in carried for name in ("st_dayname", "st_week", "timetrans"))
+
+
 def test_batches_are_dealt_out_without_calendar_columns(spark):
     ex = facts.PosExtracts(spark, data_dir("sf0.001"), batches=[dt.date(2026, 3, 2)])
     lines = facts.sales_detail_lines_of(ex).hint("rebalance", "batch_date")
