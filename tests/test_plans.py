@@ -7,12 +7,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+from dataclasses import replace
 
 import duckdb
 import pytest
 
 from tests.conftest import data_dir, rows_of_spark
-from tillflow.plans import analytics, batches, facts
+from tillflow.plans import analytics, batches, facts, warehouse
 
 
 def plan_of(df) -> str:
@@ -189,3 +190,36 @@ def test_batches_are_dealt_out_without_calendar_columns(spark):
     lines = facts.sales_detail_lines_of(ex).hint("rebalance", "batch_date")
     above, below = facts.finished_sales_detail(lines)._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
     assert "st_dayname" in above and "st_dayname" not in below
+
+
+def _shuffles(df) -> int:
+    return len(re.findall("Exchange hashpartitioning", df._jdf.queryExecution().executedPlan().toString()))
+
+
+@pytest.fixture
+def small_buckets(spark, monkeypatch):
+    """Buckets for tables as small as these, and no broadcasts of tables that would be large."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(facts, "BUCKET_ROWS", 1000)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_facts_built_together_share_their_shuffles(spark, small_buckets):
+    """Built after each other, only the revised fact shuffles rows of its own: the order lines'
+    siblings. Payments are shuffled once. The rows are those of each fact built alone."""
+    base = data_dir("sf0.001")
+    shared = replace(facts.PosExtracts(spark, base).dealt(), shared=True)
+    shuffles = {}
+    for alone, together in warehouse.FACTS.items():
+        df = together(shared)
+        shuffles[alone.__name__] = _shuffles(df)
+        assert rows_of_spark(df) == rows_of_spark(alone(spark, base))
+    assert shuffles == {"sales_detail_fact": 0, "sales_detail_fact_revised": 1, "sales_order_fact": 0, "paid_fact": 1}
+
+
+def test_a_hot_transaction_key_is_not_kept_in_one_bucket(spark, small_buckets, fresh_dir):
+    _hot_key_copy(data_dir("sf0.01"), fresh_dir)
+    assert facts.PosExtracts(spark, data_dir("sf0.01")).dealt().buckets > 0
+    assert facts.PosExtracts(spark, fresh_dir).dealt().buckets == 0
