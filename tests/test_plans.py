@@ -219,14 +219,14 @@ def test_facts_built_together_share_their_shuffles(spark, small_buckets):
     assert shuffles == {"sales_detail_fact": 0, "sales_detail_fact_revised": 1, "sales_order_fact": 0, "paid_fact": 1}
 
 
-@pytest.mark.parametrize("fact", [facts.sales_detail_fact_price_checked])
+@pytest.mark.parametrize("fact", [facts.sales_detail_fact_price_checked, facts.paid_item_fact])
 def test_stored_lines_are_not_shuffled_again(spark, small_buckets, monkeypatch, fact):
     df = fact(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     lines = next(ln for ln in plan.splitlines() if "FileScan" in ln and "stdetail_seq" in ln and "__sibling" not in ln)
     assert "Bucketed: true" in lines
-    # Siblings' values, order types, their times and discounts.
-    assert _shuffles(df) == 4
+    # Siblings' values, order types, their times and discounts, and the payments.
+    assert _shuffles(df) == (5 if fact is facts.paid_item_fact else 4)
     rows = rows_of_spark(df)
     monkeypatch.setattr(facts, "BUCKET_ROWS", 10**9)
     assert rows == rows_of_spark(fact(spark, data_dir("sf0.001")))
