@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.columns import pos_timestamp
 from tillflow.operators.joins import broadcast_if_small
-from tillflow.plans import analytics, batches, compare, facts, headers
+from tillflow.plans import analytics, batches, compare, facts, headers, warehouse
 from tillflow.sources.extracts import EXTRACT_FIELDS, land_extracts, read_extract, scan_delimited
 from tillflow.streaming import jobs
 
@@ -131,7 +131,12 @@ def test_facts_from_text_files_in_two_batch_folders(spark, fresh_dir):
                     f.write("\n".join(lines) + "\n")
     land_extracts(spark, folders, f"{fresh_dir}/landed")
     landed = facts.sales_detail_fact(spark, f"{fresh_dir}/landed")
-    assert rows_of_spark(landed) == rows_of_spark(facts.sales_detail_fact(spark, source))
+    want = rows_of_spark(facts.sales_detail_fact(spark, source))
+    assert rows_of_spark(landed) == want
+    # Straight from the files, nothing but the fact is written.
+    stored = warehouse.sales_fact_from_text_batches(spark, folders, f"{fresh_dir}/warehouse")
+    assert rows_of_spark(stored) == want
+    assert os.listdir(f"{fresh_dir}/warehouse") == ["sales_detail_fact"]
 
 
 def test_daily_sales_shuffle_only_the_columns_they_need(spark):
